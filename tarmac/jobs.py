@@ -7,6 +7,7 @@ the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.plans import reports, routes
 from tarmac.schemas import CLEAN_FLIGHT_COLUMNS
@@ -275,3 +276,166 @@ def approx_delay_quantiles_by_airport(spark: SparkSession, root: str) -> DataFra
 def approx_busiest_routes(spark: SparkSession, root: str) -> DataFrame:
     """Routes with at least one percent of all facts."""
     return routes.approx_busiest_routes(_facts(spark, root))
+
+
+# Landing, staging, commit and replay -------------------------------------------
+
+
+def land_new_files(spark: SparkSession, root: str) -> DataFrame:
+    """New flight CSV files, one path per base name, skipping names already loaded."""
+    from tarmac.sources.landing import land_new_files as pick
+
+    return pick(read_table(spark, root, "landing_files"), read_table(spark, root, "load_ledger"))
+
+
+def stage_flight_batch(spark: SparkSession, root: str, show_reports: bool = True) -> DataFrame:
+    """The extract job over every raw line: print the batch reports, replace the four
+    staging tables, and return the staged flights."""
+    from tarmac.plans.loads import stage_batch
+    from tarmac.sinks.locations import fresh_location
+
+    return stage_batch(flight_load(spark, root), fresh_location(spark, "stage_flight_batch"), show_reports=show_reports)
+
+
+def commit_staged_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every raw line, then commit it as one batch into an empty warehouse and
+    return the appended facts."""
+    from tarmac.plans.loads import commit_batch, empty_staging, stage_batch, staged_flights
+    from tarmac.schemas import FACT_COLUMNS
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import Warehouse
+
+    base = fresh_location(spark, "commit_staged_batch")
+    ld = flight_load(spark, root)
+    stage_batch(ld, base, show_reports=False)
+    wh = Warehouse(spark, f"{base}/warehouse")
+    commit_batch(ld, wh, 1)
+    empty_staging(spark, base, staged_flights(ld).schema)
+    return wh.read("facts").filter("batch_id = 1").select(*FACT_COLUMNS)
+
+
+def load_flight_batch(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
+    """One complete scheduled load into an empty warehouse; returns the batch metrics."""
+    from tarmac.plans.loads import run_batch
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import Warehouse
+
+    base = fresh_location(spark, "load_flight_batch")
+    return run_batch(
+        spark,
+        flight_load(spark, root),
+        read_table(spark, root, "landing_files"),
+        read_table(spark, root, "load_ledger"),
+        Warehouse(spark, f"{base}/warehouse"),
+        batch_id,
+        staging_root=base,
+    )
+
+
+def replay_flight_batch(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
+    """Visible table sizes after rerunning a committed batch, and after retrying a
+    batch that stopped before its ledger row; both equal one clean run."""
+    from tarmac.plans.loads import run_batch, visible_counts
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import BatchInterrupted, Warehouse
+
+    manifest = read_table(spark, root, "landing_files")
+    ledger = read_table(spark, root, "load_ledger")
+    parts = []
+
+    rerun = Warehouse(spark, fresh_location(spark, "replay_flight_batch") + "/rerun")
+    for _ in range(2):
+        run_batch(spark, flight_load(spark, root), manifest, ledger, rerun, batch_id).collect()
+    parts.append(visible_counts(rerun).withColumn("scenario", F.lit("rerun")))
+
+    retry = Warehouse(spark, fresh_location(spark, "replay_flight_batch") + "/retry")
+    try:
+        run_batch(spark, flight_load(spark, root), manifest, ledger, retry, batch_id, interrupt_before_ledger=True)
+    except BatchInterrupted:
+        pass
+    stopped = visible_counts(retry).agg(F.sum("n_rows")).first()[0]
+    if stopped:
+        raise RuntimeError("rows of an unfinished batch are visible")
+    run_batch(spark, flight_load(spark, root), manifest, ledger, retry, batch_id).collect()
+    parts.append(visible_counts(retry).withColumn("scenario", F.lit("retry")))
+    return parts[0].unionByName(parts[1]).select("scenario", "table_name", "n_rows")
+
+
+def backfill_all_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild a warehouse with every landed month as its own batch, in month order."""
+    from tarmac.plans.backfill import backfill
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import Warehouse
+
+    wh = Warehouse(spark, fresh_location(spark, "backfill_all_batches") + "/warehouse")
+    return backfill(flight_load(spark, root), read_table(spark, root, "landing_files"), wh)
+
+
+# Cascades ----------------------------------------------------------------------
+
+
+def _write_pair(spark: SparkSession, job: str, dim: DataFrame, facts: DataFrame) -> None:
+    from tarmac.sinks.locations import fresh_location
+
+    out = fresh_location(spark, job)
+    dim.write.parquet(f"{out}/airports")
+    facts.write.parquet(f"{out}/facts")
+
+
+def cascade_remove_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Remove airports marked for removal and every fact using them; the reduced
+    dimension and facts are written to a new location."""
+    from tarmac.plans.cascades import remove_airports
+
+    ld = flight_load(spark, root)
+    summary, dim, facts = remove_airports(ld.airports, ld.facts, read_table(spark, root, "code_changes"))
+    _write_pair(spark, "cascade_remove_airports", dim, facts)
+    return summary
+
+
+def cascade_rename_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Apply airport renames in order, refusing conflicts and collisions; the renamed
+    dimension and rewritten facts are written to a new location."""
+    from tarmac.plans.cascades import rename_airports
+
+    ld = flight_load(spark, root)
+    summary, dim, facts = rename_airports(ld.airports, ld.facts, read_table(spark, root, "code_changes"))
+    _write_pair(spark, "cascade_rename_airports", dim, facts)
+    return summary
+
+
+# Aircraft sequences and the route network ---------------------------------------
+
+
+def tail_rotation_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per aircraft: legs and departures away from the previous landing airport."""
+    return reports.tail_rotation_breaks(_facts(spark, root))
+
+
+def delay_propagation_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of late-aircraft delay knocked on from one late arrival."""
+    return reports.delay_propagation_chains(_facts(spark, root))
+
+
+def airport_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected parts of the flown route network."""
+    from tarmac.plans import network
+
+    ld = flight_load(spark, root)
+    return network.airport_network_components(ld.facts, ld.airports)
+
+
+def airport_hub_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Airports ranked by flight-weighted PageRank."""
+    from tarmac.plans import network
+
+    ld = flight_load(spark, root)
+    return network.airport_hub_rank(ld.facts, ld.airports)
+
+
+def reachable_within_two_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Airports reachable with one or two flown legs."""
+    from tarmac.plans import network
+
+    ld = flight_load(spark, root)
+    return network.reachable_within_two_legs(ld.facts, ld.airports)

@@ -515,3 +515,65 @@ def top_routes(facts: DataFrame, n: int = 20) -> DataFrame:
     top = top_n(counts, "n_flights", n, ["origin_airport", "destination_airport"])
     # Ranks the n kept rows only.
     return rank_within(top, [], [F.desc("n_flights"), F.asc("origin_airport"), F.asc("destination_airport")])
+
+
+# Aircraft sequences --------------------------------------------------------------
+
+LEG_ORDER = ["departure_hour", "flight_number", "origin_airport", "destination_airport"]
+
+
+def tail_rotation_breaks(facts: DataFrame) -> DataFrame:
+    """Per aircraft: flown legs and how often a leg departs from somewhere other
+    than where the previous leg landed (legs ordered by date, hour, flight
+    number, origin, destination)."""
+    from tarmac.operators.sequence import consecutive_mismatches
+
+    flown = facts.filter(~F.col("cancelled"))
+    out = consecutive_mismatches(flown, "tail_number", "flight_date", LEG_ORDER, "destination_airport", "origin_airport")
+    return out.select("tail_number", F.col("n_rows").alias("n_legs"), F.col("n_mismatches").cast("long").alias("n_breaks"))
+
+
+def delay_propagation_chains(facts: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Chains of late-aircraft delay started by one late arrival.
+
+    Within an aircraft's flying day (legs ordered as in the rotation
+    report, cancelled legs left out), a leg is knocked on when the leg
+    before it arrived ``late_minutes`` or more late and the leg itself
+    reports late-aircraft delay.  A chain is a late-arriving root leg
+    followed by the run of knocked-on legs.  One row per chain with at least
+    one knocked-on leg: tail_number, flight_date, root_flight_number,
+    root_origin, root_arrival_delay, n_propagated (knocked-on legs),
+    propagated_minutes (their late-aircraft minutes) and last_destination.
+    """
+    w = Window.partitionBy("tail_number", "flight_date").orderBy(*LEG_ORDER)
+    legs = facts.filter(~F.col("cancelled")).select(
+        "tail_number",
+        "flight_date",
+        *LEG_ORDER,
+        "arrival_delay",
+        "late_aircraft_delay",
+        F.lag("arrival_delay").over(w).alias("_prev_arr"),
+    )
+    link = (F.col("_prev_arr") >= late_minutes) & (F.col("late_aircraft_delay") > 0)
+    run_no = F.sum(F.when(F.coalesce(link, F.lit(False)), 0).otherwise(1)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    tagged = legs.withColumn("_link", F.coalesce(link, F.lit(False))).withColumn("_run", run_no)
+    root_key = F.struct(*[F.col(c) for c in LEG_ORDER], F.col("arrival_delay"))
+    last_key = F.struct(*[F.col(c) for c in LEG_ORDER])
+    chains = tagged.groupBy("tail_number", "flight_date", "_run").agg(
+        F.min(F.when(~F.col("_link"), root_key)).alias("_root"),
+        F.count_if("_link").alias("n_propagated"),
+        F.sum(F.when(F.col("_link"), F.col("late_aircraft_delay")).otherwise(0)).cast("long").alias("propagated_minutes"),
+        F.max(last_key).alias("_last"),
+    )
+    return chains.filter(F.col("n_propagated") > 0).select(
+        "tail_number",
+        "flight_date",
+        F.col("_root.flight_number").alias("root_flight_number"),
+        F.col("_root.origin_airport").alias("root_origin"),
+        F.col("_root.arrival_delay").alias("root_arrival_delay"),
+        "n_propagated",
+        "propagated_minutes",
+        F.col("_last.destination_airport").alias("last_destination"),
+    )

@@ -37,6 +37,7 @@ class FlightLoad:
     ``airlines`` default to the merge of those feeds; pass already merged
     dimensions to resolve against a warehouse's current state instead.
     ``rejected_at`` is the run date stamped on quarantine rows (default: today).
+    ``carry`` names extra raw columns (such as a batch id) kept on every row.
     """
 
     raw: DataFrame
@@ -45,6 +46,7 @@ class FlightLoad:
     cities: DataFrame | None = None
     rejected_at: str | None = None
     dims: tuple[DataFrame, DataFrame] | None = field(default=None, repr=False)
+    carry: tuple[str, ...] = ()
 
     def _run_date(self):
         return F.to_date(F.lit(self.rejected_at)) if self.rejected_at else F.current_date()
@@ -52,7 +54,7 @@ class FlightLoad:
     @cached_property
     def clean(self) -> DataFrame:
         """Cleaned rows with their source file."""
-        return clean_flights(self.raw, keep=[SOURCE_FILE])
+        return clean_flights(self.raw, keep=[SOURCE_FILE, *self.carry])
 
     @cached_property
     def _contract(self) -> tuple[DataFrame, DataFrame]:
