@@ -439,3 +439,84 @@ def reachable_within_two_legs(spark: SparkSession, root: str) -> DataFrame:
 
     ld = flight_load(spark, root)
     return network.reachable_within_two_legs(ld.facts, ld.airports)
+
+
+# Models --------------------------------------------------------------------------
+
+
+def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation model trained before July 2024 and tested after (ROC AUC)."""
+    from tarmac.plans import models
+
+    ld = flight_load(spark, root)
+    return models.cancellation_risk_model(ld.facts, ld.airports)
+
+
+def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival-delay model trained before July 2024 and tested after (RMSE)."""
+    from tarmac.plans import models
+
+    return models.arrival_delay_model(_facts(spark, root))
+
+
+# Streaming ---------------------------------------------------------------------
+
+
+def _table_glob(root: str, name: str) -> str:
+    """A file pattern naming one table: a file stream's base path must be a folder."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def _flight_rows_path(root: str) -> str:
+    return _table_glob(root, "flight_rows")
+
+
+def stream_disruptions_by_day_part(spark: SparkSession, root: str) -> DataFrame:
+    """Running late-or-cancelled counts per day part over raw lines read as a stream."""
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.streaming import flights as st
+
+    base = fresh_location(spark, "stream_disruptions_by_day_part")
+    agg = st.disruptions_by_day_part_stream(st.line_stream(spark, _flight_rows_path(root)))
+    st.run_available(agg, f"{base}/out", f"{base}/checkpoint", "complete")
+    return st.latest_snapshot(spark, f"{base}/out")
+
+
+def stream_airline_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Running flights and mean delay per known airline over raw lines read as a stream."""
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.streaming import flights as st
+
+    base = fresh_location(spark, "stream_airline_delay")
+    airlines = flight_load(spark, root).airlines
+    agg = st.airline_delay_stream(st.line_stream(spark, _flight_rows_path(root)), airlines)
+    st.run_available(agg, f"{base}/out", f"{base}/checkpoint", "complete")
+    return st.latest_snapshot(spark, f"{base}/out")
+
+
+def stream_daily_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per airport and day from a stream, dropping rows later than the watermark."""
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.streaming import flights as st
+
+    base = fresh_location(spark, "stream_daily_counts_with_watermark")
+    agg = st.daily_counts_with_watermark(st.line_stream(spark, _flight_rows_path(root)))
+    st.run_available(agg, f"{base}/out", f"{base}/checkpoint", "update")
+    return st.latest_per_key(spark, f"{base}/out", ["origin_airport", "flight_date"])
+
+
+def stream_flight_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed flight files as they arrive, each file once; returns the final facts."""
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import Warehouse
+    from tarmac.streaming import flights as st
+
+    base = fresh_location(spark, "stream_flight_files")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    landing = read_table(spark, root, "landing_files")
+    ld = flight_load(spark, root)
+    load = st.file_loader(spark, ld.raw, ld.airport_feed, ld.carrier_feed, ld.cities, read_table(spark, root, "load_ledger"), wh)
+    st.stream_files(spark, _table_glob(root, "landing_files"), landing.schema, load, f"{base}/checkpoint")
+    if not wh._exists("facts"):
+        return ld.facts.limit(0)
+    return st.final_facts(wh)
