@@ -144,8 +144,17 @@ def safe_percent(part: Column | str, total: Column | str, scale: int = 2) -> Col
 
 
 def first_failure(rules: Iterable[tuple[Column, str]]) -> Column:
-    """Reason of the first failing rule; each rule is (failure condition, reason)."""
-    expr = None
-    for cond, reason in rules:
-        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr
+    """Reason of the first failing rule, or NULL; each rule is (failure condition, reason).
+
+    Long rule lists are written as "first element of the array of failed
+    reasons" rather than one CASE with a branch per rule: over inlined cast
+    expressions a many-branch CASE generates far slower code.
+    """
+    rules = list(rules)
+    if len(rules) <= 4:
+        expr = None
+        for cond, reason in rules:
+            expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
+        return expr
+    failed = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in rules]))
+    return F.try_element_at(failed, F.lit(1))

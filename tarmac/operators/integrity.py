@@ -36,8 +36,10 @@ def fact_contract_rules() -> list[tuple[Column, str]]:
             "cancellation_reason too long",
         )
     )
-    rounded = F.round(nan_to_null("distance"), DISTANCE_SCALE)
-    rules.append((F.coalesce(F.abs(rounded) >= DISTANCE_LIMIT, F.lit(False)), "distance out of range"))
+    # |round(d, 3)| >= limit exactly when |d| >= limit - 0.0005 (half-up), which
+    # avoids a decimal rounding per row.
+    edge = DISTANCE_LIMIT - 0.5 * 10 ** (-DISTANCE_SCALE)
+    rules.append((F.coalesce(F.abs(nan_to_null("distance")) >= edge, F.lit(False)), "distance out of range"))
     return rules
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.cleansing import clean_flights
+from tarmac.functions import first_failure
 from tarmac.operators.integrity import (
     REJECT_REASON,
-    enforce_contract,
+    fact_contract_rules,
     merge_airline_feed,
     merge_airport_feed,
     attach_references,
@@ -27,6 +28,10 @@ from tarmac.operators.integrity import (
 )
 from tarmac.schemas import FACT_COLUMNS, SOURCE_FILE
 
+CONTRACT = "_contract"
+OUTCOME = "_outcome"
+FACT, REJECT, QUARANTINE = "fact", "reject", "quarantine"
+
 
 @dataclass
 class FlightLoad:
@@ -57,18 +62,23 @@ class FlightLoad:
         return clean_flights(self.raw, keep=[SOURCE_FILE, *self.carry])
 
     @cached_property
-    def _contract(self) -> tuple[DataFrame, DataFrame]:
-        return enforce_contract(self.clean)
+    def checked(self) -> DataFrame:
+        """Cleaned rows with ``_contract``: the first broken fact column rule, or NULL."""
+        return self.clean.withColumn(CONTRACT, first_failure(fact_contract_rules()))
 
     @property
     def valid(self) -> DataFrame:
         """Cleaned rows that pass the fact table's column rules."""
-        return self._contract[0]
+        return self._outcome(None).filter(F.col(CONTRACT).isNull()).drop(CONTRACT, OUTCOME)
 
     @property
     def rejects(self) -> DataFrame:
         """Cleaned rows that break a column rule, with ``reject_reason``."""
-        return self._contract[1]
+        return (
+            self._outcome(REJECT)
+            .drop(REJECT_REASON, "_olat", "_olon", "_dlat", "_dlon", OUTCOME)
+            .withColumnRenamed(CONTRACT, REJECT_REASON)
+        )
 
     @cached_property
     def airports(self) -> DataFrame:
@@ -80,13 +90,29 @@ class FlightLoad:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Valid rows with both coordinate pairs and the orphan reason (NULL when all keys resolve)."""
-        return attach_references(self.valid.drop("day_part"), self.airports, self.airlines)
+        """Every cleaned row with both coordinate pairs, the orphan reason and its outcome.
+
+        ``_outcome`` is 'reject' (a column rule fails), 'quarantine' (a
+        reference is unknown) or 'fact'.  It is decided above the dimension
+        joins: a filter there refers to join outputs, so the optimizer cannot
+        push it into the cleansing projection, and the casts run once per row.
+        """
+        attached = attach_references(self.checked, self.airports, self.airlines)
+        outcome = (
+            F.when(F.col(CONTRACT).isNotNull(), REJECT)
+            .when(F.col(REJECT_REASON).isNotNull(), QUARANTINE)
+            .otherwise(FACT)
+        )
+        return attached.withColumn(OUTCOME, outcome)
+
+    def _outcome(self, kind: str | None) -> DataFrame:
+        return self.resolved if kind is None else self.resolved.filter(F.col(OUTCOME) == kind)
 
     @cached_property
     def facts_with_lineage(self) -> DataFrame:
         """Facts plus ``source_file`` and ``_imputed`` (distance was missing)."""
-        return promote_resolved(self.resolved)
+        rows = self._outcome(FACT).drop(CONTRACT, OUTCOME, "day_part")
+        return promote_resolved(rows)
 
     @property
     def facts(self) -> DataFrame:
@@ -96,8 +122,8 @@ class FlightLoad:
     @cached_property
     def quarantine_with_lineage(self) -> DataFrame:
         return (
-            self.resolved.filter(F.col(REJECT_REASON).isNotNull())
-            .drop("_olat", "_olon", "_dlat", "_dlon")
+            self._outcome(QUARANTINE)
+            .drop("_olat", "_olon", "_dlat", "_dlon", CONTRACT, OUTCOME)
             .withColumn("rejected_at", self._run_date())
         )
 
