@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import haversine, nan_to_null, register_functions, to_decimal
 from tarmac.plans.warehouse import FlightLoad
+from tarmac.sinks.locations import checkpoint_dir
 
 
 def _route_coordinates(routes: DataFrame, airports: DataFrame) -> DataFrame:
@@ -105,13 +106,15 @@ def approx_busiest_routes(facts: DataFrame, support: float = 0.01) -> DataFrame:
     bounded by airport pairs, not by flights.  The counts are therefore exact,
     which is within any approximation bound.
     """
-    counts = facts.groupBy("origin_airport", "destination_airport").agg(F.count(F.lit(1)).alias("_n"))
-    total = facts.agg(F.count(F.lit(1)).alias("_total"))
-    # One-row total attached by a broadcast join on a constant key.
-    keyed_total = total.withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(keyed_total), "_one")
-        .filter(F.col("_n") >= F.lit(support) * F.col("_total"))
-        .select("origin_airport", "destination_airport", F.col("_n").cast("double").alias("n_flights_approx"))
+    checkpoint_dir(facts.sparkSession)
+    # One row per route, written once to the checkpoint folder; the total is
+    # the sum of the route counts, so the facts are read a single time.
+    counts = (
+        facts.groupBy("origin_airport", "destination_airport")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint()
+    )
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.filter(F.col("_n") >= F.lit(support * total)).select(
+        "origin_airport", "destination_airport", F.col("_n").cast("double").alias("n_flights_approx")
     )
