@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, language_model, packing, quality, sharding, token_files, urls, warc
+from tarmac.llm import (
+    contamination,
+    language_model,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    token_files,
+    urls,
+    warc,
+)
 from tarmac.llm.paths import shared_folder
 from tarmac.llm.tokens import tokenizer_path
 
@@ -91,3 +102,17 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("f.items"), ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their five-word shingles."""
+    return near_duplicates.link_documents(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages that an earlier one has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        *(F.col(f"_{c}").alias(c) for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")),
+    )
