@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every node in ``links`` (``a``, ``b``).
 
-    Each round a node takes the smallest label around it and then the label of
-    that label, so the rounds grow with the logarithm of the longest path.
-    Rounds go on until no label changes.
+    Each round every node joins its smallest neighbour, and links between nodes
+    that still differ go on to the next round.  Groups around one node take a
+    single round, and rounds go on until no link is left.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")).checkpoint()
+    links = links.select("a", "b")
+    rounds = []
     while True:
-        around = (
-            both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("least"))
-        )
-        nearer = labels.join(around, "id").select("id", "component", F.least("component", "least").alias("least"))
-        jump = labels.select(F.col("id").alias("least"), F.col("component").alias("next"))
-        moved = nearer.join(jump, "least").select("id", "component", F.least("least", "next").alias("now")).checkpoint()
-        if moved.where("component <> now").isEmpty():
-            return labels
-        labels = moved.select("id", F.col("now").alias("component"))
+        both = links.union(links.select("b", "a"))
+        joined = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).checkpoint()
+        rounds.append(joined.withColumnRenamed("a", "id"))
+        at_a, at_b = joined.withColumnRenamed("to", "x"), joined.select(F.col("a").alias("b"), F.col("to").alias("y"))
+        apart = links.join(at_a, "a").join(at_b, "b").where("x <> y")
+        links = apart.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+        if links.isEmpty():
+            break
+    components = rounds.pop().withColumnRenamed("to", "component")
+    while rounds:
+        further = components.withColumnRenamed("id", "to")
+        components = rounds.pop().join(further, "to", "left").select("id", F.coalesce("component", "to").alias("component"))
+    return components

@@ -281,8 +281,10 @@ def link_documents(
 
     more = _still_apart(members, components, contents.select("doc", *SKETCH), similarity)
     more = more.join(pairs, ["a", "b"], "left_anti")
-    links = links.union(_verify(more, contents, similarity))
-    components = connected_components(links).withColumnRenamed("id", "first")
+    late = _verify(more, contents, similarity)
+    if not late.isEmpty():
+        components = connected_components(links.union(late))
+    components = components.withColumnRenamed("id", "first")
     return sets.join(components, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )

@@ -91,10 +91,10 @@ def _cutter(definition, size: int, end: int):
 
     def cut(text: pa.Array) -> pa.Array:
         rows = []
-        for ids in encoder(definition)(text.to_pylist()):
-            ids += end.to_bytes(4, "little")
-            parts = [ids[k : k + 4 * size] for k in range(0, len(ids), 4 * size)]
-            rows.append([(k, k * size, len(p) // 4, zlib.crc32(p)) for k, p in enumerate(parts)])
+        for found in encoder(definition)(text):
+            ids = np.append(found, np.uint32(end)).astype("<u4", copy=False)
+            parts = [ids[k : k + size] for k in range(0, len(ids), size)]
+            rows.append([(k, k * size, len(p), zlib.crc32(p)) for k, p in enumerate(parts)])
         return pa.array(rows, kind)
 
     return cut

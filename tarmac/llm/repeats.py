@@ -32,7 +32,7 @@ GRAM = 16
 PLACES = LENGTH - GRAM + 1
 BEFORE = PLACES - 1
 #: Bytes of text, and thereby of what is gathered from it, that one task holds.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 def _spread(values: np.ndarray, best: np.ufunc, width: int) -> np.ndarray:
@@ -105,7 +105,7 @@ def _find_anchors(parts: int):
                 doc = np.searchsorted(text.bounds, at, "right") - 1
                 # Three bytes less of a hash cost nothing but a rare needless suffix.
                 held.append((keys >> np.uint64(24) << np.uint64(24), ids[text.first + doc], (at - text.bounds[doc]).astype(np.uint32)))
-                if sum(len(k) for k, *_ in held) > 2_000_000:
+                if sum(len(k) for k, *_ in held) > 1_000_000:
                     yield runs()
                     held.clear()
         if sum(len(k) for k, *_ in held):

@@ -58,7 +58,8 @@ def write_tokens(
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     drawn = docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINED_ON)
     sample = drawn.select(F.substring("text", 1, 20_000).alias("text")).toLocalIterator()
-    dictionary = train_dictionary(encoder(definition)([r["text"] for r in sample]))
+    texts = pa.array([r["text"] for r in sample], pa.string())
+    dictionary = train_dictionary([ids.astype("<u4", copy=False).tobytes() for ids in encoder(definition)(texts)])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "hash string, dictionary binary").coalesce(
         1
@@ -80,19 +81,15 @@ def write_tokens(
         kinds = [pa.int32(), *[pa.int64()] * 4, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         kinds += [pa.list_(pa.int32()), pa.binary()]
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                encoded = encoder(definition)(part["text"].to_pylist())
-                for key, tokens in zip(part["doc_id"].to_pylist(), encoded, strict=True):
-                    tokens += end.to_bytes(4, "little")
-                    ids.append(key)
-                    lengths.append(len(tokens) // 4)
-                    frames.append(compressor.compress(tokens))
-                    held += len(frames[-1])
-                    if held >= BLOCK_BYTES:
-                        yield block()
-                        before += sum(lengths)
-                        ids, lengths, frames, held = [], [], [], 0
+            for key, found in zip(batch["doc_id"].to_pylist(), encoder(definition)(batch["text"]), strict=True):
+                ids.append(key)
+                lengths.append(len(found) + 1)
+                frames.append(compressor.compress(np.append(found, np.uint32(end)).astype("<u4", copy=False)))
+                held += len(frames[-1])
+                if held >= BLOCK_BYTES:
+                    yield block()
+                    before += sum(lengths)
+                    ids, lengths, frames, held = [], [], [], 0
         if ids:
             yield block()
 

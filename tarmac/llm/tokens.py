@@ -1,15 +1,22 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker."""
+"""Token ids of whole texts, with each distinct word encoded about once per worker."""
 
 from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Distinct words whose ids a worker keeps.  Frequent words come early, so later ones are forgotten again.
-KEPT_WORDS = 1_000_000
+from tarmac.llm.text import SLICE_BYTES, Slice, byte_class, slices, span_hashes
+
+#: Distinct pieces whose ids a worker keeps.  Frequent ones come early, so later ones are not kept.
+KEPT_PIECES = 3_000_000
+#: First bytes of the blanks that take three bytes; those of two begin with C2.
+WIDE_BLANKS = byte_class(b"\xe1\xe2\xe3")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,11 +31,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to ids.
 
     The tokenizers in use never join a word with the blank after it, so a text
-    may be encoded in pieces that begin at single blanks.  Where blanks follow
-    each other, the whole text is encoded at once.
+    may be cut before single blanks and each distinct piece encoded once.
+    Blanks next to each other stay in one piece with the words around them.
     """
 
     def __init__(self, definition: str) -> None:
@@ -37,41 +44,65 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.keys = np.zeros(0, np.uint64)
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        done = []
-        for first in range(0, len(texts), 256):
-            done += self._some([t or "" for t in texts[first : first + 256]])
-        return done
-
-    def _some(self, texts: list[str]) -> list[bytes]:
-        heads, tails = [], []
-        for text in texts:
-            head, *tail = text.split(" ")
-            heads.append(head)
-            tails.append(tail)
-        new = list(set().union(*tails).difference(self.known))
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._encode([f" {w}" for w in plain]), strict=True))
-        done = self._encode(heads)
-        for k, tail in enumerate(tails):
-            try:
-                done[k] = b"".join([done[k], *map(self.known.__getitem__, tail)]) if tail else done[k]
-            except TypeError:  # blanks next to each other
-                done[k] = self._encode([texts[k]])[0]
-            else:
-                if tail and heads[k][-1:].isspace():
-                    done[k] = self._encode([texts[k]])[0]
-        if len(self.known) > KEPT_WORDS:
-            for word in new:
-                del self.known[word]
-        return done
+        for part in slices(column, 4 * SLICE_BYTES):
+            starts = _piece_starts(part)
+            ends = np.append(starts[1:], len(part.data))
+            keys, first, which = np.unique(
+                span_hashes(part.data, starts, ends), return_index=True, return_inverse=True
+            )
+            begins, counts, ids = self._look_up(part.data, keys, starts[first], ends[first])
+            lengths = counts[which]
+            total = np.append(0, np.cumsum(lengths))
+            found = ids[np.arange(total[-1]) + np.repeat(begins[which] - total[:-1], lengths)]
+            bounds = total[np.searchsorted(starts, part.bounds)]
+            for k in range(len(part)):
+                yield found[bounds[k] : bounds[k + 1]]
+
+    def _look_up(
+        self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each of the sorted ``keys`` begin, how many they are, and all ids."""
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        raw = data.tobytes()
+        spans = zip(starts[new].tolist(), ends[new].tolist(), strict=True)
+        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
+        fresh = array("I")
+        sizes = []
+        for one in encoded:
+            fresh.extend(own := one.ids)
+            sizes.append(len(own))
+        more = np.array(sizes, np.int64)
+        table = (
+            np.insert(self.keys, at[new], keys[new]),
+            np.insert(self.begins, at[new], len(self.ids) + np.cumsum(more) - more),
+            np.insert(self.counts, at[new], more),
+            np.append(self.ids, np.frombuffer(fresh, np.uint32) if sizes and len(fresh) else self.ids[:0]),
+        )
+        if len(table[0]) <= KEPT_PIECES:
+            self.keys, self.begins, self.counts, self.ids = table
+        at = np.searchsorted(table[0], keys)
+        return table[1][at], table[2][at], table[3]
+
+
+def _piece_starts(part: Slice) -> np.ndarray:
+    """Where each text begins, and each single blank between characters that are surely none."""
+    data = part.data
+    at = np.flatnonzero(data == 32)
+    at = at[(at > 2) & (at < len(data) - 1)]
+    wide, two = WIDE_BLANKS[data], data == 0xC2
+    plain = (data[at - 1] > 32) & (data[at + 1] > 32)
+    plain &= ~(two[at - 2] | wide[at - 3] | two[at + 1] | wide[at + 1])
+    filled = part.bounds[:-1][np.diff(part.bounds) > 0]
+    return np.union1d(at[plain], filled)
 
 
 _encoders: dict[int, Encoder] = {}
