@@ -101,8 +101,10 @@ def _piece_starts(part: Slice) -> np.ndarray:
     wide, two = WIDE_BLANKS[data], data == 0xC2
     plain = (data[at - 1] > 32) & (data[at + 1] > 32)
     plain &= ~(two[at - 2] | wide[at - 3] | two[at + 1] | wide[at + 1])
-    filled = part.bounds[:-1][np.diff(part.bounds) > 0]
-    return np.union1d(at[plain], filled)
+    begins = np.zeros(len(data), bool)
+    begins[at[plain]] = True
+    begins[part.bounds[:-1][np.diff(part.bounds) > 0]] = True
+    return np.flatnonzero(begins)
 
 
 _encoders: dict[int, Encoder] = {}
