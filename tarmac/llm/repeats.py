@@ -225,11 +225,11 @@ def _columns(strings: np.ndarray) -> list[np.ndarray]:
     return list(padded.view(">u8").astype(np.uint64).T[::-1])
 
 
-def merge(runs: list[tuple[list[int], list[bytes]]]) -> tuple[list[int], list[int], list[int]]:
+def merge(runs: list[tuple[list[int], list[bytes]]]) -> tuple[list[int], list[int]]:
     """Merge sorted runs of (bytes shared with the string before, rest of the string).
 
-    Gives the run of each string in merged order, its number there, and how
-    many bytes it shares with the string before.  A loser tree keeps, for each
+    Gives the run of each string in merged order, and how many bytes the string
+    shares with the one before.  A loser tree keeps, for each
     string that lost, the prefix it shares with the winner.  The one with the
     longer prefix comes first without a look at its bytes; only strings with
     equal prefixes are compared, from the end of the prefix on.
@@ -237,55 +237,54 @@ def merge(runs: list[tuple[list[int], list[bytes]]]) -> tuple[list[int], list[in
     count = 1
     while count < len(runs):
         count *= 2
-    texts: list[bytes | None] = [None] * count
-    shared, at = [0] * count, [0] * count
+    texts, shared, at = [b""] * count, [-1] * count, [0] * count  # a run that has ended loses by its prefix of -1
     for k, (_, rests) in enumerate(runs):
-        texts[k] = rests[0] if rests else None
-
-    def first(x: int, y: int) -> tuple[int, int]:
-        """Winner and loser of two runs; the loser's prefix becomes that shared with the winner."""
-        a, b = texts[x], texts[y]
-        if a is None:
-            return y, x
-        if b is None:
-            return x, y
-        if shared[x] != shared[y]:
-            return (x, y) if shared[x] > shared[y] else (y, x)
-        known = shared[x]
-        p, q = a[known:], b[known:]
-        if p == q:
-            same = LENGTH
-        else:
-            differing = int.from_bytes(p, "big") ^ int.from_bytes(q, "big")
-            same = LENGTH - (differing.bit_length() + 7) // 8
-        if p <= q:
-            shared[y] = same
-            return x, y
-        shared[x] = same
-        return y, x
+        if rests:
+            texts[k], shared[k] = rests[0], 0
+
+    def replay(best: int, other: int) -> tuple[int, int]:
+        """Winner and loser of two strings with equal prefixes; the loser's becomes the one it shares with the winner."""
+        known = shared[best]
+        mine, theirs = texts[best][known:], texts[other][known:]
+        if mine == theirs:
+            shared[other] = LENGTH if mine or known == LENGTH else -1
+            return best, other
+        differing = int.from_bytes(mine, "big") ^ int.from_bytes(theirs, "big")
+        winner, loser = (best, other) if mine < theirs else (other, best)
+        shared[loser] = LENGTH - (differing.bit_length() + 7) // 8
+        return winner, loser
 
     losers = [0] * count
     winners = [0] * count + list(range(count))
     for node in range(count - 1, 0, -1):
-        winners[node], losers[node] = first(winners[2 * node], winners[2 * node + 1])
-    best = winners[1]
-    order, number, prefix = [], [], []
-    while (text := texts[best]) is not None:
+        x, y = winners[2 * node : 2 * node + 2]
+        if shared[x] == shared[y]:
+            winners[node], losers[node] = replay(x, y)
+        else:
+            winners[node], losers[node] = (x, y) if shared[x] > shared[y] else (y, x)
+    best = winners[1] if count > 1 else 0
+    order, prefix = [], []
+    for _ in range(sum(len(rests) for _, rests in runs)):
         order.append(best)
-        number.append(at[best])
         prefix.append(shared[best])
         at[best] += 1
         same, rests = runs[best]
         if at[best] < len(rests):
-            shared[best] = same[at[best]]
-            texts[best] = text[: shared[best]] + rests[at[best]]
+            known = same[at[best]]
+            texts[best] = texts[best][:known] + rests[at[best]]
         else:
-            texts[best] = None
-        node = (best + count) // 2
+            known, texts[best] = -1, b""
+        shared[best] = known
+        node = (best + count) >> 1
         while node:
-            best, losers[node] = first(best, losers[node])
-            node //= 2
-    return order, number, prefix
+            other = losers[node]
+            theirs = shared[other]
+            if theirs > known:
+                losers[node], best, known = best, other, theirs
+            elif theirs == known:
+                best, losers[node] = replay(best, other)
+            node >>= 1
+    return order, prefix
 
 
 def _repeated(parts: int):
@@ -302,9 +301,9 @@ def _repeated(parts: int):
             before = np.frombuffer(unpacker.decompress(table["before"][k].as_buffer()), np.uint8).reshape(-1, BEFORE)
             kinds = (("docs", np.int64), ("places", np.uint32), ("sizes", np.uint32))
             columns.append((before, *(_values(table[c][k], kind) for c, kind in kinds)))
-        order, number, prefix = (np.array(x, np.int64) for x in merge(runs))
-        begin = np.cumsum([0, *(len(s) for s, _ in runs)])
-        row = begin[order] + number
+        order, prefix = (np.array(x, np.int64) for x in merge(runs))
+        row = np.empty(len(order), np.int64)
+        row[np.argsort(order, kind="stable")] = np.arange(len(order))
         before, docs, places, sizes = (np.concatenate(c)[row] for c in zip(*columns, strict=True))
         places, sizes = places.astype(np.int64), sizes.astype(np.int64)
         covered = np.zeros((len(row), PLACES + 1), bool)
@@ -342,27 +341,42 @@ def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
     repeated = _by_document(spans, "begins", "ends")
     done = []
     for batch in _unpack_rows(rows):
-        texts, facts = [], []
         ids = batch["doc_id"].to_pylist()
+        texts, facts = [], []
         for text in slices(batch["text"]):
-            for k in range(len(text)):
-                data = text.data[text.bounds[k] : text.bounds[k + 1]]
-                begins, ends = repeated.get(ids[text.first + k], (np.zeros(0, np.int64),) * 2)
-                step = np.bincount(begins, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
-                gone = np.cumsum(step[: len(data)]) > 0
-                kept = data[~gone].tobytes()
-                spans_gone = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                texts.append(kept.decode(errors="ignore"))
-                facts.append((len(data), int(gone.sum()), spans_gone, hashlib.sha256(kept).hexdigest()))
+            step = np.zeros(len(text.data) + 1, np.int32)
+            for k, begin in enumerate(text.bounds[:-1].tolist()):
+                if (own := repeated.get(ids[text.first + k])) is not None:
+                    np.add.at(step, own[0] + begin, 1)
+                    np.add.at(step, own[1] + begin, -1)
+            gone = np.cumsum(step[:-1]) > 0
+            entered = gone.copy()
+            entered[1:] &= ~gone[:-1]
+            edges = text.bounds[:-1][np.diff(text.bounds) > 0]
+            entered[edges] = gone[edges]
+            removed, runs = (np.diff(np.append(0, np.cumsum(x))[text.bounds]) for x in (gone, entered))
+            kept = memoryview(text.data[~gone])
+            cuts = np.append(0, np.cumsum(np.diff(text.bounds) - removed)).tolist()
+            digests = [hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            facts.append((np.diff(text.bounds), removed, runs, digests))
+            texts.append(_whole_characters(text.data, gone, text.bounds))
         columns = {name: batch[name] for name in batch.schema.names}
-        columns["text"] = pa.array(texts, pa.string())
-        kinds = (("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()))
-        for (name, kind), values in zip(kinds, zip(*facts, strict=True), strict=True):
-            columns[f"_{name}"] = pa.array(values, kind)
+        columns["text"] = pa.chunked_array(texts, pa.large_string()).cast(pa.string())
+        for name, values in zip(("n_bytes", "n_removed", "n_spans", "kept_sha256"), zip(*facts, strict=True), strict=True):
+            columns[f"_{name}"] = pa.array(np.concatenate(values))
         done.append(pa.table(columns))
     return pa.concat_tables(done)
 
 
+def _whole_characters(data: np.ndarray, gone: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts without any character of which a byte is gone."""
+    if gone.any():
+        first = np.flatnonzero((data & 0xC0) != 0x80)
+        gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
+    ends = np.append(0, np.cumsum(~gone))[bounds]
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(ends), pa.py_buffer(data[~gone]))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the passages that a document of a smaller id has.
 
