@@ -32,14 +32,16 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def to_int(c: Column | str) -> Column:
-    """Number or number text to int, truncating toward zero.
+def to_int(c: Column | str, text: bool = False) -> Column:
+    """Number or, with ``text``, number text to int, truncating toward zero.
 
     Text is read as a number first (``' 77'`` -> 77, ``'12.0'`` -> 12,
     ``'1e3'`` -> 1000); unparsable text, NaN, infinities and values outside
-    the int range become NULL.
+    the int range become NULL.  So does text that ends in a type suffix, which
+    a cast to double would accept (``'12D'``).
     """
-    return _col(c).try_cast("double").try_cast("int")
+    number = _col(c).try_cast("double").try_cast("int")
+    return F.when(~_col(c).rlike(r"[dDfF]\s*$"), number) if text else number
 
 
 def to_flag(c: Column | str) -> Column:

@@ -6,6 +6,8 @@ the job's result as a DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -407,6 +409,17 @@ def cascade_rename_airports(spark: SparkSession, root: str) -> DataFrame:
 # Aircraft sequences and the route network ---------------------------------------
 
 
+def airline_on_time_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline and month: flown flights and the share that arrived within 15 minutes of schedule."""
+    return reports.airline_on_time_share(_facts(spark, root))
+
+
+def tail_turnaround_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per followed aircraft and airport: hours on the ground before the next departure of the day."""
+    load = replace(flight_load(spark, root), raw=read_table(spark, root, "aircraft_legs"))
+    return reports.tail_turnaround_times(load.facts)
+
+
 def tail_rotation_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Per aircraft: legs and departures away from the previous landing airport."""
     return reports.tail_rotation_breaks(_facts(spark, root))

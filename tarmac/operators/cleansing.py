@@ -62,7 +62,7 @@ def incomplete(columns: Sequence[str] = REQUIRED_RAW_COLUMNS) -> Column:
 
 def cast_flight_types(df: DataFrame) -> DataFrame:
     """Integers by truncation, strict dates, and integer flags as booleans."""
-    casts = {c: to_int(c) for c in INTEGER_COLUMNS}
+    casts = {c: to_int(c, text=c == "flight_number") for c in INTEGER_COLUMNS}
     casts["flight_date"] = parse_date("flight_date")
     casts.update({c: to_flag(c) for c in ("diverted", "cancelled")})
     return df.withColumns(casts)

@@ -8,6 +8,8 @@ session's checkpoint folder every few iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ def _materialize(df: DataFrame, step: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id connected to it (edges undirected).
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``.  Min-label
@@ -41,8 +43,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     )
     checkpoint_dir(nodes.sparkSession)
     und = und.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for step in range(1, max_iter + 1):
+    labels = held = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    for step in count(1):
         msgs = und.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("_m")
         )
@@ -51,8 +53,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         )
         new = _materialize(new, step + 1)
         changed = new.filter(F.col("_ch")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("_ch")
+        held.unpersist()
+        labels, held = new.drop("_ch"), new
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
@@ -63,7 +65,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-11,
-    max_iter: int = 500,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -81,9 +82,9 @@ def pagerank(
     flagged = nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left").select(
         "id", F.col("_has_out").isNull().alias("_dangling")
     )
-    scores = flagged.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    scores = held = flagged.withColumn("score", F.lit(1.0 / n)).checkpoint()
     dangling = scores.filter("_dangling").agg(F.sum("score")).first()[0] or 0.0
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         contrib = (
             trans.join(scores.select(F.col("id").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -98,8 +99,8 @@ def pagerank(
         )
         new = _materialize(new, step + 1)
         stats = new.agg(F.sum("_d").alias("delta"), F.sum(F.when(F.col("_dangling"), F.col("score"))).alias("dm")).first()
-        scores.unpersist()
-        scores = new.drop("_d")
+        held.unpersist()
+        scores, held = new.drop("_d"), new
         dangling = stats.dm or 0.0
         if stats.delta < tol:
             break

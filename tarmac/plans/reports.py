@@ -21,7 +21,7 @@ from tarmac.operators.relational import (
     sort_desc,
     top_n,
 )
-from tarmac.plans.warehouse import FlightLoad
+from tarmac.plans.warehouse import CONTRACT, FACT, OUTCOME, QUARANTINE, REJECT, FlightLoad
 from tarmac.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHT_FIELDS, SOURCE_FILE
 
 DAY_PART_NAMES = ["Night", "Morning", "Afternoon", "Evening"]
@@ -277,36 +277,70 @@ def audit_reference_keys(ld: FlightLoad) -> DataFrame:
 
 
 def reject_statistics(ld: FlightLoad) -> DataFrame:
-    """Rejected rows per output table and reason."""
-    parts = [
-        ld.contract_rejects.select(F.lit("contract_rejects").alias("source_table"), REJECT_REASON),
-        ld.flight_quarantine.select(F.lit("flights_quarantine").alias("source_table"), REJECT_REASON),
-        ld.airport_quarantine.select(F.lit("airports_quarantine").alias("source_table"), REJECT_REASON),
-    ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    counts = rows.groupBy("source_table", REJECT_REASON).agg(F.count(F.lit(1)).alias("n_rows"))
+    """Rejected rows per output table and reason, from one pass over the lines."""
+    tables = F.when(F.col(OUTCOME) == REJECT, "contract_rejects").when(F.col(OUTCOME) == QUARANTINE, "flights_quarantine")
+    flights = ld.resolved.select(
+        tables.alias("source_table"),
+        F.when(F.col(OUTCOME) == REJECT, F.col(CONTRACT)).otherwise(F.col(REJECT_REASON)).alias(REJECT_REASON),
+    ).where(F.col("source_table").isNotNull())
+    airports = ld.airport_quarantine.select(F.lit("airports_quarantine").alias("source_table"), REJECT_REASON)
+    counts = flights.unionByName(airports).groupBy("source_table", REJECT_REASON).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.orderBy("source_table", F.desc("n_rows"), REJECT_REASON)
 
 
 def file_reconciliation(ld: FlightLoad) -> DataFrame:
     """Per file: lines read, cleaned, promoted, rejected and quarantined."""
     raw = ld.raw.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("raw_rows"))
+    outcomes = {"facts": FACT, "contract_rejects": REJECT, "quarantined_flights": QUARANTINE}
+    cleaned = ld.resolved.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("cleaned_rows"),
+        *(F.count_if(F.col(OUTCOME) == kind).alias(name) for name, kind in outcomes.items()),
+    )
+    return raw.join(cleaned, SOURCE_FILE, "left").select(
+        SOURCE_FILE, "raw_rows", *(F.coalesce(c, F.lit(0)).alias(c) for c in ["cleaned_rows", *outcomes])
+    )
+
+
+def airline_on_time_share(facts: DataFrame, minutes: int = 15) -> DataFrame:
+    """Share of each airline's flown flights that arrived at most ``minutes`` late, per month."""
+    flown = facts.where(~F.col("cancelled") & ~F.col("diverted"))
+    counts = flown.groupBy("airline", _month().alias("month")).agg(
+        F.count(F.lit(1)).alias("n_flown"), F.count_if(F.col("arrival_delay") <= minutes).alias("n_on_time")
+    )
+    return counts.withColumn("on_time_share", F.col("n_on_time") / F.col("n_flown"))
+
+
+def tail_turnaround_times(facts: DataFrame) -> DataFrame:
+    """Hours from an arrival to the aircraft's next departure from there on the same day.
 
-    def per_file(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias(name))
-
-    out = raw
-    for df, name in [
-        (ld.clean, "cleaned_rows"),
-        (ld.facts_with_lineage, "facts"),
-        (ld.rejects, "contract_rejects"),
-        (ld.quarantine_with_lineage, "quarantined_flights"),
-    ]:
-        out = out.join(per_file(df, name), SOURCE_FILE, "left")
-    return out.select(
-        SOURCE_FILE,
-        "raw_rows",
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ["cleaned_rows", "facts", "contract_rejects", "quarantined_flights"]],
+    Departures are gathered as the set of their hours per aircraft, airport and
+    day, which has 25 members at most however many lines share a tail number.
+    """
+    legs = facts.where(~F.col("cancelled") & (F.col("origin_airport") != F.col("destination_airport")))
+    departures = legs.groupBy("tail_number", F.col("origin_airport").alias("airport"), F.col("flight_date").alias("day")).agg(
+        F.collect_set("departure_hour").alias("hours")
+    )
+    overnight = F.coalesce(F.col("arrival_hour") < F.col("departure_hour"), F.lit(False))
+    arrivals = (
+        legs.where(~F.col("diverted") & F.col("arrival_hour").isNotNull())
+        .groupBy(
+            "tail_number",
+            F.col("destination_airport").alias("airport"),
+            F.date_add("flight_date", overnight.cast("int")).alias("day"),
+            "arrival_hour",
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    later = F.array_min(F.filter("hours", lambda hour: hour >= F.col("arrival_hour")))
+    gaps = arrivals.join(departures, ["tail_number", "airport", "day"]).withColumn("gap", later - F.col("arrival_hour"))
+    return (
+        gaps.where(F.col("gap").isNotNull())
+        .groupBy("tail_number", "airport")
+        .agg(
+            F.sum("n").alias("n_turnarounds"),
+            F.min("gap").cast("int").alias("min_hours"),
+            (F.sum(F.col("gap") * F.col("n")) / F.sum("n")).alias("avg_hours"),
+        )
     )
 
 

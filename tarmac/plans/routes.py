@@ -61,27 +61,16 @@ def distance_unit_audit(ld: FlightLoad) -> DataFrame:
     )
 
 
-def approx_distinct_tails_by_airline(facts: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct aircraft per airline, from a HyperLogLog++ sketch.
+def approx_distinct_tails_by_airline(facts: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct aircraft per airline, from one HyperLogLog sketch each.
 
-    The sketch is merged map-side, so its cost does not grow with a hot
-    airline.  Airlines whose estimate is under ``exact_below`` are counted
-    exactly instead (their distinct tails are few by definition), which
+    Sketches are merged map-side, so their cost does not grow with a hot
+    airline.  A sketch lists its first few hundred values one by one, which
     makes small counts exact.
     """
-    est = facts.groupBy("airline").agg(
+    return facts.groupBy("airline").agg(
         F.count(F.lit(1)).alias("n_flights"),
-        F.approx_count_distinct("tail_number", rsd).alias("_est"),
-    )
-    small = est.filter(F.col("_est") < exact_below).select("airline")
-    exact = (
-        facts.select("airline", "tail_number")
-        .join(small, "airline", "left_semi")
-        .groupBy("airline")
-        .agg(F.count_distinct("tail_number").alias("_exact"))
-    )
-    return est.join(exact, "airline", "left").select(
-        "airline", "n_flights", F.coalesce("_exact", "_est").cast("double").alias("n_tails_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("tail_number", precision)).cast("double").alias("n_tails_approx"),
     )
 
 

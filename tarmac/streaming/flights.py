@@ -118,7 +118,7 @@ def file_loader(
             if new.limit(1).count() == 0:
                 return
             chosen = new.select(F.col("path").alias("_path"))
-            raw = lines.join(F.broadcast(chosen), lines[SOURCE_FILE] == chosen["_path"], "left_semi")
+            raw = lines.join(chosen, lines[SOURCE_FILE] == chosen["_path"], "left_semi")
             ld = FlightLoad(raw, airport_feed, carrier_feed, cities)
             from tarmac.plans.loads import commit_batch
 
