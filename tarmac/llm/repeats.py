@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,8 +178,9 @@ def _suffix_runs(parts: int):
 
     def build(rows: pa.Table, shared: pa.Table) -> pa.Table:
         wanted = _by_document(shared, "places")
+        texts: list[np.ndarray] = []
         found: list[tuple[np.ndarray, ...]] = []
-        steps, back = np.arange(LENGTH), np.arange(1, BEFORE + 1)
+        steps, end = np.arange(LENGTH), 0
         for batch in _unpack_rows(rows):
             ids = batch["doc_id"].to_pylist()
             for text in slices(batch["text"]):
@@ -187,20 +189,28 @@ def _suffix_runs(parts: int):
                     if doc is None or doc not in wanted:
                         continue
                     # Zero bytes beyond both ends never make up a passage, as places out of range are left out later.
-                    data = np.zeros(text.bounds[k + 1] - text.bounds[k] + BEFORE + LENGTH, np.uint8)
+                    size = int(text.bounds[k + 1] - text.bounds[k])
+                    data = np.zeros(size + BEFORE + LENGTH, np.uint8)
                     data[BEFORE:-LENGTH] = text.data[text.bounds[k] : text.bounds[k + 1]]
                     at = np.unique(wanted[doc][0]).astype(np.int64)
-                    at = at[at + GRAM <= text.bounds[k + 1] - text.bounds[k]] + BEFORE
-                    size = np.full(len(at), len(data) - BEFORE - LENGTH, np.uint32)
-                    found.append((data[at[:, None] + steps], data[at[:, None] - back], np.full(len(at), doc), (at - BEFORE).astype(np.uint32), size))
+                    at = at[at + GRAM <= size]
+                    found.append((at + BEFORE + end, np.full(len(at), doc), at.astype(np.uint32), np.full(len(at), size, np.uint32)))
+                    texts.append(data)
+                    end += len(data)
         if not found:
             return _table([], *RUN)
-        ahead, behind, docs, places, sizes = (np.concatenate(c) for c in zip(*found, strict=True))
-        first = np.ascontiguousarray(ahead[:, :GRAM]).view(np.uint64)
+        data = np.concatenate(texts)
+        texts.clear()
+        starts, docs, places, sizes = (np.concatenate(c) for c in zip(*found, strict=True))
+        found.clear()
+        first = sliding_window_view(data, GRAM)[starts].view(np.uint64)
         to = (mix(first[:, 0] ^ mix(first[:, 1])) % np.uint64(parts)).astype(np.int64)
+        ahead, behind = sliding_window_view(data, LENGTH), sliding_window_view(data, BEFORE)
         packer = zstandard.ZstdCompressor(level=1)
         out = []
-        for part, (a, b, d, p, s) in _deal(to, parts, ahead, behind, docs, places, sizes):
+        # Strings are copied out of the text for one part at a time, as all together take many times its size.
+        for part, (at, d, p, s) in _deal(to, parts, starts, docs, places, sizes):
+            a, b = ahead[at], behind[at - BEFORE][:, ::-1]
             order = np.lexsort(_columns(a))
             a, b, d, p, s = a[order], b[order], d[order], p[order], s[order]
             same = np.zeros(len(a), np.uint8)
