@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from tarmac.llm.text import SLICE_BYTES, Slice, byte_class, slices, span_hashes
+from tarmac.llm.text import Slice, byte_class, slices, span_hashes
 
 #: Distinct pieces whose ids a worker keeps.  Frequent ones come early, so later ones are not kept.
 KEPT_PIECES = 3_000_000
+#: Pieces encoded in one call; what the tokenizer returns takes far more memory than the ids.
+AT_ONCE = 2000
 #: First bytes of the blanks that take three bytes; those of two begin with C2.
 WIDE_BLANKS = byte_class(b"\xe1\xe2\xe3")
 
@@ -50,7 +52,7 @@ class Encoder:
 
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        for part in slices(column, 4 * SLICE_BYTES):
+        for part in slices(column):
             starts = _piece_starts(part)
             ends = np.append(starts[1:], len(part.data))
             keys, first, which = np.unique(
@@ -73,13 +75,14 @@ class Encoder:
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
         raw = data.tobytes()
-        spans = zip(starts[new].tolist(), ends[new].tolist(), strict=True)
-        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
+        spans = list(zip(starts[new].tolist(), ends[new].tolist(), strict=True))
         fresh = array("I")
         sizes = []
-        for one in encoded:
-            fresh.extend(own := one.ids)
-            sizes.append(len(own))
+        for k in range(0, len(spans), AT_ONCE):
+            pieces = [raw[a:b].decode() for a, b in spans[k : k + AT_ONCE]]
+            for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
+                fresh.extend(own := one.ids)
+                sizes.append(len(own))
         more = np.array(sizes, np.int64)
         table = (
             np.insert(self.keys, at[new], keys[new]),
