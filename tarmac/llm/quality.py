@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.paths import shared_folder
 from tarmac.llm.text import BLANKS, byte_class, runs, slices, span_hashes, split_words
 
 SYMBOLS = byte_class(b"#*$%&|<>")
@@ -142,9 +143,13 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     """The documents that pass, with their own columns.
 
     The texts are measured twice, once to judge the hosts and once to filter,
-    which avoids moving any text between machines.
+    and the rejected hosts are written first, so that the planner knows how few
+    they are.  Texts then only move where the list is too long to broadcast.
     """
     measured = docs.select(F.col(host).alias("host"), measures(F.col(text)).alias("m"))
     bad = judge_hosts(measured, "host", "m").where("host_rejected").select(F.col("host").alias("_bad_host"))
+    path = shared_folder(docs.sparkSession, "hosts")
+    bad.write.parquet(path)
+    bad = docs.sparkSession.read.parquet(path)
     passed = docs.where(~base_failure(measures(F.col(text))))
     return passed.join(bad, passed[host] == bad["_bad_host"], "left_anti")
