@@ -294,14 +294,18 @@ def stage_flight_batch(spark: SparkSession, root: str, show_reports: bool = True
     """The extract job over every raw line: print the batch reports, replace the four
     staging tables, and return the staged flights."""
     from tarmac.plans.loads import stage_batch
+    from tarmac.schemas import STAGED_FLIGHT_COLUMNS
     from tarmac.sinks.locations import fresh_location
 
-    return stage_batch(flight_load(spark, root), fresh_location(spark, "stage_flight_batch"), show_reports=show_reports)
+    staged = stage_batch(flight_load(spark, root), fresh_location(spark, "stage_flight_batch"), show_reports=show_reports)
+    return staged.select(*STAGED_FLIGHT_COLUMNS)
 
 
 def commit_staged_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Stage every raw line, then commit it as one batch into an empty warehouse and
-    return the appended facts."""
+    """Stage every raw line, then commit the staging table as one batch into an empty
+    warehouse and return the appended facts."""
+    from dataclasses import replace
+
     from tarmac.plans.loads import commit_batch, empty_staging, stage_batch, staged_flights
     from tarmac.schemas import FACT_COLUMNS
     from tarmac.sinks.locations import fresh_location
@@ -309,7 +313,7 @@ def commit_staged_batch(spark: SparkSession, root: str) -> DataFrame:
 
     base = fresh_location(spark, "commit_staged_batch")
     ld = flight_load(spark, root)
-    stage_batch(ld, base, show_reports=False)
+    ld = replace(ld, staged=stage_batch(ld, base, show_reports=False))
     wh = Warehouse(spark, f"{base}/warehouse")
     commit_batch(ld, wh, 1)
     empty_staging(spark, base, staged_flights(ld).schema)

@@ -43,6 +43,7 @@ class FlightLoad:
     dimensions to resolve against a warehouse's current state instead.
     ``rejected_at`` is the run date stamped on quarantine rows (default: today).
     ``carry`` names extra raw columns (such as a batch id) kept on every row.
+    ``staged`` holds flights already cleansed, which then stand for the raw lines.
     """
 
     raw: DataFrame
@@ -52,13 +53,16 @@ class FlightLoad:
     rejected_at: str | None = None
     dims: tuple[DataFrame, DataFrame] | None = field(default=None, repr=False)
     carry: tuple[str, ...] = ()
+    staged: DataFrame | None = None
 
     def _run_date(self):
         return F.to_date(F.lit(self.rejected_at)) if self.rejected_at else F.current_date()
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Cleaned rows with their source file."""
+        """Cleaned rows with their source file; staged ones have no ``day_part``."""
+        if self.staged is not None:
+            return self.staged
         return clean_flights(self.raw, keep=[SOURCE_FILE, *self.carry])
 
     @cached_property
@@ -66,11 +70,6 @@ class FlightLoad:
         """Cleaned rows with ``_contract``: the first broken fact column rule, or NULL."""
         return self.clean.withColumn(CONTRACT, first_failure(fact_contract_rules()))
 
-    @property
-    def valid(self) -> DataFrame:
-        """Cleaned rows that pass the fact table's column rules."""
-        return self._outcome(None).filter(F.col(CONTRACT).isNull()).drop(CONTRACT, OUTCOME)
-
     @property
     def rejects(self) -> DataFrame:
         """Cleaned rows that break a column rule, with ``reject_reason``."""
@@ -105,8 +104,8 @@ class FlightLoad:
         )
         return attached.withColumn(OUTCOME, outcome)
 
-    def _outcome(self, kind: str | None) -> DataFrame:
-        return self.resolved if kind is None else self.resolved.filter(F.col(OUTCOME) == kind)
+    def _outcome(self, kind: str) -> DataFrame:
+        return self.resolved.filter(F.col(OUTCOME) == kind)
 
     @cached_property
     def facts_with_lineage(self) -> DataFrame:

@@ -4,8 +4,8 @@ Raw lines (or landing-manifest rows) arrive as a file stream.  Running
 aggregates keep their state in the query's checkpoint, so a restarted query
 resumes where it stopped; each micro-batch's result is written under its
 epoch number, so a replayed epoch rewrites the same folder.  The file loader
-publishes each micro-batch as one warehouse batch, and the warehouse ledger
-makes a replayed micro-batch a no-op.
+publishes each micro-batch as one warehouse batch, and the file names committed
+with it make a replayed micro-batch a no-op.
 """
 
 from __future__ import annotations
@@ -104,14 +104,12 @@ def file_loader(
 
     New files (one path per base name, names already in ``ledger`` or loaded
     by an earlier micro-batch skipped) are cleansed, promoted and published
-    as batch ``epoch + 1`` with their file names; a replayed epoch finds its
-    batch in the warehouse ledger and does nothing.
+    with their file names, under the id after the last committed one.  A
+    replayed epoch finds no new file and does nothing, and a query that starts
+    anew over an existing warehouse goes on behind its batches.
     """
 
     def load(manifest: DataFrame, epoch_id: int) -> None:
-        batch_id = epoch_id + 1
-        if wh.is_committed(batch_id):
-            return
         loaded = ledger.select("file_name").unionByName(wh.committed_files())
         new = select_new_files(manifest, loaded).persist()
         try:
@@ -122,7 +120,8 @@ def file_loader(
             ld = FlightLoad(raw, airport_feed, carrier_feed, cities)
             from tarmac.plans.loads import commit_batch
 
-            commit_batch(ld, wh, batch_id, new.select("file_name", "path"))
+            last = wh.ledger().agg(F.max("batch_id")).first()[0] or 0
+            commit_batch(ld, wh, last + 1, new.select("file_name", "path"))
         finally:
             new.unpersist()
 

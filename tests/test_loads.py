@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from tarmac import jobs
+from tarmac.plans.loads import commit_batch, stage_batch
+from tarmac.sinks.warehouse import Warehouse
+from tarmac.streaming.flights import file_loader
 
 
 def test_load_metrics_law(spark, data_dir):
@@ -32,3 +38,36 @@ def test_cascades_leave_no_orphans(spark, data_dir):
     assert all(r.facts_removed >= 0 for r in removed)
     renamed = {r.change_id: r.status for r in jobs.cascade_rename_airports(spark, root).collect()}
     assert set(renamed.values()) <= {"applied", "conflict", "unknown code", "collision"}
+
+
+def test_what_is_staged_is_committed(spark, data_dir, scratch_dir):
+    ld = jobs.flight_load(spark, os.path.join(data_dir, "sf0.001"))
+    staged = stage_batch(ld, scratch_dir, show_reports=False)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+    commit_batch(replace(ld, staged=staged), wh, 1)
+    commit_batch(replace(ld, staged=staged.withColumn("tail_number", F.lit("N1"))), wh, 2)
+    facts = wh.read("facts")
+    first, second = (facts.filter(F.col("batch_id") == k).drop("batch_id", "attempt") for k in (1, 2))
+    assert ld.facts.count() > 0
+    assert first.exceptAll(ld.facts).isEmpty() and ld.facts.exceptAll(first).isEmpty()
+    assert second.count() == first.count()
+    assert [r.tail_number for r in second.select("tail_number").distinct().collect()] == ["N1"]
+
+
+def test_stream_with_a_new_checkpoint_loads_new_files_into_an_old_warehouse(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    ld = jobs.flight_load(spark, root)
+    paths = [r[0] for r in ld.raw.select("source_file").distinct().orderBy("source_file").limit(2).collect()]
+    manifest = spark.read.parquet(f"{root}/landing_files.parquet").filter(F.col("path").isin(paths))
+    none_loaded = spark.createDataFrame([], "file_name string")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+
+    def start():
+        return file_loader(spark, ld.raw, ld.airport_feed, ld.carrier_feed, None, none_loaded, wh)
+
+    start()(manifest.filter(F.col("path") == paths[0]), 0)
+    assert wh.committed_files().count() == 1
+    for _ in range(2):  # the second time is a replay
+        start()(manifest.filter(F.col("path") == paths[1]), 0)
+        assert wh.committed_files().count() == 2
+    assert sorted(r.batch_id for r in wh.ledger().collect()) == [1, 2]
