@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import limit_batches
 from tarmac.llm.text import NOT_ALPHANUMERIC, slices, span_hashes, split_words
 
 WINDOW = 10
@@ -201,6 +202,7 @@ def find_items(
     without words match nothing.  An item without an id marks words but is not
     listed; items that share an id count once.
     """
+    limit_batches(docs.sparkSession)
     found = F.lit(None).cast(FOUND)
     for automaton in _blocks(benchmark, item_id, item_text, window, limit):
         found = F.arrow_udf(_searcher(automaton), FOUND).asNondeterministic()(docs[text], found)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import limit_batches
 from tarmac.llm.components import connected_components
 from tarmac.llm.text import mix, shingle_sets, slices
 
@@ -48,7 +49,10 @@ BANDS = _edges()
 
 def _part_keys(members: np.ndarray, band: int, partner: int, similarity: int) -> np.ndarray:
     """Signatures of a set against sets of ``band`` with up to ``partner`` members."""
-    differ = lambda total: total * (100 - similarity) // (100 + similarity)
+
+    def differ(total: int) -> int:
+        return total * (100 - similarity) // (100 + similarity)
+
     parts = differ(2 * (int(BANDS[band + 1]) - 1)) + 1
     needed = differ(len(members) + partner) + 1
     part = (members >> TWO_32) * np.uint64(parts) >> TWO_32
@@ -255,6 +259,7 @@ def link_documents(
     Null texts and those without words have none and are linked with nothing,
     as are rows without an id.  Rows that share an id count as one document.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, low long, high long").checkpoint()
     named = docs.where(F.col("doc_id").isNotNull())

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import limit_batches
 from tarmac.llm.tokens import encoder, share_tokenizer
 
 SEQUENCE = 2048
@@ -111,6 +112,7 @@ def pack_documents(
     need no rule.  An empty table gives no sequences.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     kind = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
     cut = F.arrow_udf(_cutter(share_tokenizer(spark, tokenizer), size, end), kind).asNondeterministic()
     pieces = (

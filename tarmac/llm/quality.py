@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import limit_batches
 from tarmac.llm.paths import shared_folder
 from tarmac.llm.text import BLANKS, byte_class, runs, slices, span_hashes, split_words
 
@@ -125,6 +126,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Null or empty texts have no words and fail.  Documents without a host are
     judged by their own rules alone.  An empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     measured = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), measures(F.col(text)).alias("m")
     ).checkpoint()
@@ -146,6 +148,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     and the rejected hosts are written first, so that the planner knows how few
     they are.  Texts then only move where the list is too long to broadcast.
     """
+    limit_batches(docs.sparkSession)
     measured = docs.select(F.col(host).alias("host"), measures(F.col(text)).alias("m"))
     bad = judge_hosts(measured, "host", "m").where("host_rejected").select(F.col("host").alias("_bad_host"))
     path = shared_folder(docs.sparkSession, "hosts")

@@ -25,6 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import limit_batches
 from tarmac.llm.text import mix, slices, span_hashes
 
 LENGTH = 50
@@ -387,6 +388,11 @@ def _whole_characters(data: np.ndarray, gone: np.ndarray, bounds: np.ndarray) ->
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(ends), pa.py_buffer(data[~gone]))
 
 
+def _packed(*names: str) -> str:
+    """Schema of packed columns for each part."""
+    return "part int, " + ", ".join(f"{n} binary" for n in names)
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the passages that a document of a smaller id has.
 
@@ -396,6 +402,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     those bytes without parts of characters at the cuts.  Null texts count as
     empty.  Rows without an id count as those of id 0.
     """
+    limit_batches(docs.sparkSession)
     others = [c for c in docs.columns if c not in (doc_id, text)]
     plain = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("doc_id"),
@@ -404,16 +411,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     size = plain.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first()["n"]
     parts = int(size // PART_BYTES) + 8
-    binary = lambda *names: "part int, " + ", ".join(f"{n} binary" for n in names)
-    rows = plain.mapInArrow(_pack_rows(parts), binary("rows"))
+    rows = plain.mapInArrow(_pack_rows(parts), _packed("rows"))
     shared = (
         plain.select("doc_id", "text")
-        .mapInArrow(_find_anchors(parts), binary("keys", "docs", "places"))
+        .mapInArrow(_find_anchors(parts), _packed("keys", "docs", "places"))
         .groupBy("part")
-        .applyInArrow(_shared_anchors(parts), binary("docs", "places"))
+        .applyInArrow(_shared_anchors(parts), _packed("docs", "places"))
     )
-    runs = rows.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(_suffix_runs(parts), binary(*(n for n, _ in RUN[1:])))
-    spans = runs.groupBy("part").applyInArrow(_repeated(parts), binary("docs", "begins", "ends"))
+    runs = rows.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(_suffix_runs(parts), _packed(*(n for n, _ in RUN[1:])))
+    spans = runs.groupBy("part").applyInArrow(_repeated(parts), _packed("docs", "begins", "ends"))
     facts = "_n_bytes long, _n_removed long, _n_spans long, _kept_sha256 string"
     result = f"doc_id long, text string, rest {plain.schema['rest'].dataType.simpleString()}, {facts}"
     cut = rows.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut, result)
