@@ -126,7 +126,7 @@ def _sign(buckets: int, similarity: int):
                     held.append(signatures(members, similarity))
                     owners.append((ids[k], len(held[-1])))
                     total += len(held[-1])
-                if total > 3_000_000:
+                if total > 1_000_000:
                     yield runs()
                     held.clear()
                     owners.clear()

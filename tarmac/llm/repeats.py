@@ -34,7 +34,7 @@ GRAM = 16
 PLACES = LENGTH - GRAM + 1
 BEFORE = PLACES - 1
 #: Bytes of text, and thereby of what is gathered from it, that one task holds.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 def _spread(values: np.ndarray, best: np.ufunc, width: int) -> np.ndarray:
