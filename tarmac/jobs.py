@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans import reports, routes
+from tarmac.plans import deliveries, reports, routes
 from tarmac.schemas import CLEAN_FLIGHT_COLUMNS
 from tarmac.sources.tables import flight_load, read_table
 
@@ -418,6 +418,18 @@ def airline_on_time_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.airline_on_time_share(_facts(spark, root))
 
 
+def current_flight_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per flight, from the file delivered last, with the number of its reports."""
+    files = read_table(spark, root, "landing_files")
+    return deliveries.current_flight_records(flight_load(spark, root).facts_with_lineage, files)
+
+
+def monthly_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's flights and cancelled share changed as later files arrived."""
+    files = read_table(spark, root, "landing_files")
+    return deliveries.monthly_restatements(flight_load(spark, root).facts_with_lineage, files)
+
+
 def tail_turnaround_times(spark: SparkSession, root: str) -> DataFrame:
     """Per followed aircraft and airport: hours on the ground before the next departure of the day."""
     load = replace(flight_load(spark, root), raw=read_table(spark, root, "aircraft_legs"))
