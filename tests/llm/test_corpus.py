@@ -184,6 +184,20 @@ def test_a_host_that_mostly_fails_is_rejected(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == set(range(300, 600))
 
 
+def test_documents_count_for_themselves_weighed_by_their_host(spark):
+    clean = " ".join(f"w{k}" for k in range(40))
+    slight, junk = clean + " #" * 6, clean + " #" * 40  # made-up junk, 1.3 and 5 times the limit of symbols
+    rows = [(k, clean, "tidy", 1) for k in range(200)] + [(k, clean if k % 4 == 0 else junk, "mixed", 1) for k in range(200, 400)]
+    rows += [(k, clean, f"h{k % 10}", 1) for k in range(400, 500)]
+    rows += [(k, t, h, 1) for k, (t, h) in enumerate(itertools.product((clean, slight, junk), ("tidy", "mixed", None)), 500)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    expected = {*range(200), *range(200, 400, 4), *range(400, 500), 500, 501, 502, 503}
+    assert {r.doc_id for r in quality.judge_documents(docs).where("kept").collect()} == expected
+    kept = quality.keep_good_documents(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == expected
+
+
 @pytest.mark.parametrize("limit", [50, 10_000])
 def test_benchmark_items_are_found_and_removed(spark, docs, none, texts, limit):
     rows = [(k, " ".join(texts[k].split(" ")[3:25])) for k in range(12)] + [(20, "alpha BETA"), (21, ""), (22, None)]
