@@ -4,9 +4,13 @@ Frequent words are classes of their own and all others share a few classes by
 frequency.  The model predicts the class of a word from the word before it;
 the word then follows from its share of the class.  All training texts count:
 Spark gathers how often each class follows each other, and noise-contrastive
-estimation fits the model to that table, which has a fixed size.  Products of
-whole matrices then give normalised log-probabilities for every pair of
-classes, so scoring a text takes look-ups alone.
+estimation fits the model to that table, which has a fixed size.
+
+Every word that occurs ``LEAST`` times or more also has vectors of its own, so
+what is learned about word order grows with the corpus.  Tasks go through all
+training texts and learn, against sampled noise words, how much likelier a word
+is after another than their classes say; their results are joined as
+independent evidence.
 
 A plain unigram score is returned beside the model's for comparison.
 """
@@ -26,6 +30,12 @@ from tarmac.llm.text import BLANKS, slices, span_hashes, split_words
 #: Words with a class of their own, and words whose counts every worker holds.
 OWN_CLASS, FREQUENT = 1000, 200_000
 SHARED = 16
+#: Occurrences from which a word has vectors of its own, and their width.
+LEAST, WIDTH = 50, 32
+#: Noise words for each pair, words drawn for them at once, and pairs learned at once.
+NOISE, DRAWN, STEP = 20.0, 128, 4096
+#: Parts in which the tasks' vectors are joined.
+PARTS = 64
 END, RARE = OWN_CLASS + SHARED, OWN_CLASS + SHARED + 1
 CLASSES = RARE + 1
 
@@ -50,6 +60,8 @@ class Vocabulary:
         spread = np.log(np.maximum(rank, 1) / OWN_CLASS) / np.log(FREQUENT / OWN_CLASS) * SHARED
         shared = OWN_CLASS + np.clip(spread, 0, SHARED - 1).astype(np.int64)
         self.classes = np.where(rank < OWN_CLASS, rank, shared)
+        self.own = int((self.counts >= LEAST).sum())
+        self.vectors = np.minimum(rank, self.own)
         total = np.bincount(self.classes, self.counts + 0.5, CLASSES)
         self.log_count = np.log10(self.counts + 0.5)
         self.log_share = self.log_count - np.log10(total[self.classes])
@@ -63,6 +75,10 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return at, self.hashes[at] == hashes
 
+    def word_vectors(self, at: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """Row of each word among the vectors; words without their own share the last, which is zero."""
+        return np.where(frequent, self.vectors[at], self.own) if len(self.hashes) else np.full(len(at), self.own)
+
     def word_classes(self, at: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         return np.where(frequent, self.classes[at], RARE) if len(self.hashes) else np.full(len(at), RARE)
 
@@ -109,7 +125,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    own = counts.where(F.col("n") >= LEAST).count()
+    top = counts.orderBy(F.desc("n"), "word").limit(max(own, FREQUENT)).toArrow()
     hashes = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     found = top["n"].to_numpy()[order]
@@ -178,7 +195,154 @@ def train(
     return ((score - np.log(np.exp(score).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
 
 
-def _scorer(vocabulary: Vocabulary, model: np.ndarray):
+@dataclass
+class WordVectors:
+    """What words with vectors add to the class model.
+
+    ``gain`` is the natural log of how much likelier a class is after another
+    than overall; ``share`` and ``classes`` are those of the words, most frequent
+    first.  The last row of ``before`` and ``after`` stands for all other words.
+    """
+
+    gain: np.ndarray
+    share: np.ndarray
+    classes: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    log_total: np.ndarray
+
+    def score(self, last: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """log10 of the factor by which each word is likelier than its class says."""
+        found = np.zeros(len(now))
+        for k in range(0, len(now), STEP):
+            a, b = last[k : k + STEP], now[k : k + STEP]
+            found[k : k + STEP] = np.einsum("ij,ij->i", self.before[a], self.after[b]) - self.log_total[a]
+        return found / np.log(10)
+
+
+def start_vectors(vocabulary: Vocabulary, model: np.ndarray) -> WordVectors:
+    """Vectors that change nothing yet."""
+    v, rows = vocabulary, vocabulary.own + 1
+    overall = np.bincount(v.classes, v.counts + 0.5, CLASSES) / max(v.tokens, 1)
+    gain = (np.log(10) * model - np.log(np.maximum(overall, 1e-12))).astype(np.float32)
+    order = np.argsort(v.vectors, kind="stable")[: v.own]
+    after = np.random.default_rng(0).normal(0, 0.3, (rows, WIDTH)).astype(np.float32)
+    after[-1] = 0
+    share = (v.counts[order] + 0.5) / max(v.tokens, 1)
+    return WordVectors(gain, share, v.classes[order], np.zeros_like(after), after, np.zeros(rows))
+
+
+class _Learner:
+    """Vectors as one task learns them, with the evidence for each row."""
+
+    def __init__(self, start: WordVectors, seed: int) -> None:
+        self.start, self.random = start, np.random.default_rng(seed)
+        self.values = [start.before.copy(), start.after.copy()]
+        self.evidence = [np.zeros(len(start.before), np.float32) for _ in self.values]
+        self.chance = np.cumsum(start.share)
+
+    def _move(self, side: int, rows: np.ndarray, slopes: np.ndarray, rate: float = 0.3) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        begins = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        rows, slopes = rows[begins], np.add.reduceat(slopes[order], begins)
+        self.evidence[side][rows] += np.einsum("ij,ij->i", slopes, slopes) / WIDTH
+        self.values[side][rows] += rate * slopes / np.sqrt(1 + self.evidence[side][rows])[:, None]
+
+    def learn(self, last: np.ndarray, last_class: np.ndarray, now: np.ndarray) -> None:
+        """One step over pairs whose first word has vectors; ``now`` may be a word without."""
+        s, (before, after) = self.start, self.values
+        drawn = np.searchsorted(self.chance, self.random.random(DRAWN) * self.chance[-1]).clip(0, len(s.share) - 1)
+        x, noise = before[last], after[drawn]
+        score = x @ noise.T + (s.gain[:, s.classes[drawn]] - np.float32(np.log(NOISE)))[last_class]
+        np.exp(-score.clip(-30, 30), out=score)
+        wrong = np.float32(-NOISE * self.chance[-1] / DRAWN) / (1 + score)
+        known = np.flatnonzero(now < len(s.share))
+        y = after[now[known]]
+        score = np.einsum("ij,ij->i", x[known], y) + s.gain[last_class[known], s.classes[now[known]]] - np.log(NOISE)
+        missed = (1 / (1 + np.exp(score.clip(-30, 30)))).astype(np.float32)[:, None]
+        slopes = wrong @ noise
+        slopes[known] += missed * y
+        self._move(0, last, slopes)
+        self._move(1, np.r_[now[known], drawn], np.r_[missed * x[known], wrong.T @ x])
+
+
+def learn_vectors(texts: DataFrame, vocabulary: Vocabulary, model: np.ndarray) -> WordVectors:
+    """Fit vectors to all pairs of neighbouring words in ``texts``.
+
+    Each task starts from the same vectors.  A task's change of a row counts by
+    its evidence, so changes of rare words add up and those of frequent ones are averaged.
+    """
+    start = start_vectors(vocabulary, model)
+    if not vocabulary.own:
+        return start
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, start = shared.value
+        learner = None
+        for batch in batches:
+            for _, hashes, first in _hashed(batch[0]):
+                learner = learner or _Learner(start, len(hashes))
+                now = _with_ends(vocabulary.word_vectors(*vocabulary.find(hashes)), first, vocabulary.own)
+                at = np.flatnonzero(now[:-1] < vocabulary.own)
+                for k in range(0, len(at), STEP):
+                    last = now[at[k : k + STEP]]
+                    learner.learn(last, start.classes[last], now[at[k : k + STEP] + 1])
+        if learner is None:
+            return
+        for side, (value, old) in enumerate(zip(learner.values, (start.before, start.after), strict=True)):
+            rows = np.flatnonzero(learner.evidence[side])
+            for part in range(PARTS):
+                own = rows[rows % PARTS == part]
+                sure = learner.evidence[side][own]
+                change = (value[own] - old[own]) * (1 + sure)[:, None]
+                columns = [pa.array([side * PARTS + part], pa.int32())]
+                columns += [pa.array([x.tobytes()], pa.binary()) for x in (own, sure, change.astype(np.float32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "rows", "sure", "change"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, sums = len(shared.value[1].before) // PARTS + 1, {}
+        for batch in batches:
+            for part, *raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows = np.frombuffer(raw[0], np.int64) // PARTS
+                total = sums.setdefault(part, np.zeros((size, WIDTH + 1), np.float32))
+                total[rows, 0] += np.frombuffer(raw[1], np.float32)
+                total[rows, 1:] += np.frombuffer(raw[2], np.float32).reshape(-1, WIDTH)
+        for part, total in sums.items():
+            change = total[:, 1:] / (1 + total[:, :1])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([change.tobytes()], pa.binary())], names=["part", "change"])
+
+    learned = texts.mapInArrow(learn, "part int, rows binary, sure binary, change binary")
+    for row in learned.repartition("part").mapInArrow(join, "part int, change binary").toLocalIterator():
+        side, part = divmod(row["part"], PARTS)
+        value = (start.before, start.after)[side][part::PARTS]
+        value += np.frombuffer(row["change"], np.float32).reshape(-1, WIDTH)[: len(value)]
+    start.before[-1] = start.after[-1] = 0
+    normalise(start)
+    return start
+
+
+def normalise(vectors: WordVectors, exact: int = 2000, sampled: int = 2000) -> None:
+    """Set ``log_total`` so that the probabilities after each word add up to 1.
+
+    The most frequent words are summed one by one, the others by a sample.
+    """
+    v, words = vectors, len(vectors.share)
+    chosen, weight = np.arange(min(exact, words)), v.share[:exact]
+    if words > exact:
+        rest = np.cumsum(v.share[exact:])
+        at = np.searchsorted(rest, (np.arange(sampled) + 0.5) / sampled * rest[-1]).clip(0, len(rest) - 1)
+        chosen, weight = np.r_[chosen, exact + at], np.r_[weight, np.full(sampled, rest[-1] / sampled)]
+    other, weight = v.after[chosen].T, weight.astype(np.float32)
+    likely = np.exp(v.gain[:, v.classes[chosen]]) * weight
+    for k in range(0, words, STEP):
+        rows = slice(k, min(k + STEP, words))
+        more = np.expm1((v.before[rows] @ other).clip(-30, 30))
+        v.log_total[rows] = np.log(np.maximum(1 + np.einsum("ij,ij->i", likely[v.classes[rows]], more), 1e-6))
+
+
+def _scorer(vocabulary: Vocabulary, model: np.ndarray, vectors: WordVectors):
     end_count = np.log10(vocabulary.texts + 0.5)
 
     def score(text: pa.Array) -> pa.Array:
@@ -186,7 +350,8 @@ def _scorer(vocabulary: Vocabulary, model: np.ndarray):
         for _, hashes, first in _hashed(text):
             at, frequent = vocabulary.find(hashes)
             now = _with_ends(vocabulary.word_classes(at, frequent), first, END)
-            steps = model[np.r_[END, now[:-1]], now].astype(np.float64)
+            own = _with_ends(vocabulary.word_vectors(at, frequent), first, vocabulary.own)
+            steps = model[np.r_[END, now[:-1]], now] + vectors.score(np.r_[vocabulary.own, own[:-1]], own)
             ends = first[1:] + np.arange(1, len(first))
             sums = np.r_[0, np.cumsum(steps)][np.r_[0, ends]]
             known = np.zeros((2, len(hashes) + 1))
@@ -219,7 +384,8 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     counts = count_words(training).checkpoint()
     vocabulary = learn_vocabulary(counts, training.count())
     model = train(count_pairs(training, vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    vectors = learn_vectors(training, vocabulary, model)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model, vectors))
     kind = "struct<words:long,plain:double,learned:double,rare:array<long>>"
     scorer = F.arrow_udf(lambda texts: _scorer(*shared.value)(texts), kind).asNondeterministic()
     scored = (

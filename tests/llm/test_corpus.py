@@ -243,6 +243,36 @@ def test_model_is_normalised_and_learns_what_follows():
     assert (model.argmax(1) == (np.arange(6) + 1) % 6).all()
 
 
+def test_order_of_less_frequent_words_is_learned(spark):
+    rng, order = random.Random(2), list(range(100))
+    frequent = " ".join(f"f{k}" for k in range(language_model.OWN_CLASS))
+    made = [frequent] * 80
+    for _ in range(60):
+        rng.shuffle(order)
+        made.append(" ".join(f"a{k} b{k}" for k in order))
+    made += [" ".join(f"a{k} b{(k + step) % 100}" for k in range(100)) for step in (0, 1)]
+    docs = spark.createDataFrame([(k, t, None, 1) for k, t in enumerate(made)], SCHEMA)
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") >= 140).where("held_out").collect()}
+    assert found[140].base_score == pytest.approx(found[141].base_score)
+    assert found[140].score > found[141].score + 10
+
+
+def test_word_vectors_keep_probabilities_normalised(spark):
+    rng = random.Random(4)
+    rows = [(" ".join(x for k in rng.choices(range(60), k=200) for x in (f"a{k}", f"b{k}")),) for _ in range(40)]
+    texts = spark.createDataFrame(rows, "text string")
+    words = language_model.learn_vocabulary(language_model.count_words(texts), len(rows))
+    model = language_model.train(language_model.count_pairs(texts, words))
+    vectors = language_model.learn_vectors(texts, words, model)
+    assert words.own == 120 and np.abs(vectors.before).max() > 0.1
+    others = np.setdiff1d(np.arange(language_model.CLASSES), words.classes)
+    for k in range(120):
+        own, none = np.full(120, words.vectors[k]), np.array([words.own])
+        log = words.log_share + model[words.classes[k], words.classes] + vectors.score(own, words.vectors)
+        rest = 10.0 ** (model[words.classes[k], others] + vectors.score(own[:1], none))
+        assert (10.0**log).sum() + rest.sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_shards_differ_by_one_row_and_few_rows_move(spark, docs):
     rows = spark.range(5000)
     found = sharding.assign_shards(rows, "id", 7).toPandas()
