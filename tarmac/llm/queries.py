@@ -16,6 +16,7 @@ from tarmac.llm import (
     quality,
     repeats,
     sharding,
+    token_counts,
     token_files,
     urls,
     warc,
@@ -24,6 +25,8 @@ from tarmac.llm.paths import shared_folder
 from tarmac.llm.tokens import tokenizer_path
 
 SHARDS = 24
+#: Texts of more tokens do not fit a training sequence.
+TOKEN_LIMIT = 1024
 #: Decided by hand; the model learns the rest from these.
 URL_RULES = {
     "com/": "allow",
@@ -116,3 +119,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *(F.col(f"_{c}").alias(c) for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")),
     )
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one training sequence."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_path("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
