@@ -1,7 +1,10 @@
-"""How much text passes between Spark and Python at once."""
+"""How much text passes between Spark and Python at once, and what Python workers keep afterwards."""
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -16,3 +19,15 @@ def limit_batches(spark: SparkSession) -> None:
     """
     if SETTING not in spark.conf.getAll:
         spark.conf.set(SETTING, str(BATCH_BYTES))
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, where the C library offers that.
+
+    Python workers outlive their tasks.  What their allocators keep would add up
+    with the heap of the executor and the other workers.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

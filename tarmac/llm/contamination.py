@@ -225,13 +225,19 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_items(docs: DataFrame, found: Column, text: str = "text", coverage: float = 0.5) -> DataFrame:
-    """``docs`` without matched passages; a text of which more than ``coverage`` is matched goes as a whole."""
+    """``docs`` without matched passages; a text of which more than ``coverage`` is matched goes as a whole.
+
+    Null texts have nothing to match and stay, as do all other columns, whatever their names.
+    """
     cut = F.arrow_udf(_without, "string").asNondeterministic()
+    # A row travels as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
     hit = F.aggregate(
-        F.sequence(F.lit(0), F.size("_found.spans") - 2, F.lit(2)),
+        F.sequence(F.lit(0), F.size("found.spans") - 2, F.lit(2)),
         F.lit(0),
-        lambda total, k: total + F.get("_found.spans", k + 1) - F.get("_found.spans", k),
+        lambda total, k: total + F.get("found.spans", k + 1) - F.get("found.spans", k),
     )
-    marked = docs.withColumn("_found", found).withColumn("_hit", F.when(F.size("_found.spans") > 0, hit).otherwise(0))
-    kept = marked.where(F.col("_hit") <= coverage * F.coalesce("_found.n_words", F.lit(0)))
-    return kept.withColumn(text, cut(F.col(text), F.col("_found.spans"))).select(*docs.columns)
+    covered = F.when(F.size("found.spans") > 0, hit).otherwise(0)
+    kept = rows.where(covered <= coverage * F.coalesce("found.n_words", F.lit(0)))
+    row = F.col("row")
+    return kept.select(*((cut(row[c], F.col("found.spans")) if c == text else row[c]).alias(c) for c in docs.columns))

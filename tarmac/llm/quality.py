@@ -176,8 +176,9 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The documents that pass, with their own columns.
+    """The documents that pass, with their own columns, whatever their names.
 
+    Null or empty texts fail, and documents without a host are judged by the plain limits.
     The texts are measured twice, once to judge the hosts and once to filter.
     The hosts that reject documents which pass elsewhere are written first, so
     that the planner knows how few they are.  Texts then only move where the list
@@ -189,9 +190,9 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     path = shared_folder(docs.sparkSession, "hosts")
     strict.write.parquet(path)
     strict = docs.sparkSession.read.parquet(path)
-    own = F.when(F.col(host).isNull(), 1.0).otherwise(MOST)
-    passed = docs.withColumn("_m", measures(F.col(text))).where(
-        ~base_failure(F.col("_m")) & (F.greatest(*excess(F.col("_m")).values()) <= own)
-    )
-    rejects = (F.col(host) == F.col("_host")) & (F.col("host_rejected") | breaks_host_limits(F.col("_m")))
-    return passed.join(strict, rejects, "left_anti").drop("_m")
+    # A row travels as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), measures(F.col(text)).alias("m"))
+    own = F.when(F.col("host").isNull(), 1.0).otherwise(MOST)
+    passed = rows.where(~base_failure(F.col("m")) & (F.greatest(*excess(F.col("m")).values()) <= own))
+    rejects = (F.col("host") == F.col("_host")) & (F.col("host_rejected") | breaks_host_limits(F.col("m")))
+    return passed.join(strict, rejects, "left_anti").select("row.*")

@@ -24,8 +24,10 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from tarmac.llm.batches import limit_batches
+from tarmac.llm.batches import give_back_memory, limit_batches
 from tarmac.llm.text import mix, slices, span_hashes
 
 LENGTH = 50
@@ -118,6 +120,7 @@ def _find_anchors(parts: int):
 
 def _shared_anchors(parts: int):
     def shared(table: pa.Table) -> pa.Table:
+        give_back_memory()
         columns = (("keys", np.uint64), ("docs", np.int64), ("places", np.uint32))
         keys, docs, places = (np.concatenate([_values(v, kind) for v in table[c]]) for c, kind in columns)
         order = np.argsort(keys)
@@ -178,6 +181,7 @@ def _suffix_runs(parts: int):
     """Sorted, front-coded suffixes at the shared anchors of the documents of one part."""
 
     def build(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        give_back_memory()
         wanted = _by_document(shared, "places")
         texts: list[np.ndarray] = []
         found: list[tuple[np.ndarray, ...]] = []
@@ -302,6 +306,7 @@ def _repeated(parts: int):
     """Spans of documents that an earlier document has, from the suffix runs of one part."""
 
     def find(table: pa.Table) -> pa.Table:
+        give_back_memory()
         unpacker = zstandard.ZstdDecompressor()
         runs, columns = [], []
         for k in range(len(table)):
@@ -347,8 +352,15 @@ def _repeated(parts: int):
     return find
 
 
-def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
+def _cutter(result: StructType):
+    """Cut rows into the Arrow types of ``result``; those that rows arrive in may differ in time zone and nulls."""
+    schema = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in result])
+    return lambda rows, spans: _cut(rows, spans, schema)
+
+
+def _cut(rows: pa.Table, spans: pa.Table, schema: pa.Schema) -> pa.Table:
     """Rows with repeated spans taken out of their text, and what was taken."""
+    give_back_memory()
     repeated = _by_document(spans, "begins", "ends")
     done = []
     for batch in _unpack_rows(rows):
@@ -375,7 +387,7 @@ def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
         columns["text"] = pa.chunked_array(texts, pa.large_string()).cast(pa.string())
         for name, values in zip(("n_bytes", "n_removed", "n_spans", "kept_sha256"), zip(*facts, strict=True), strict=True):
             columns[f"_{name}"] = pa.array(np.concatenate(values))
-        done.append(pa.table(columns))
+        done.append(pa.table([columns[f.name].cast(f.type) for f in schema], schema=schema))
     return pa.concat_tables(done)
 
 
@@ -400,7 +412,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     such a document as given.  Adds ``_n_bytes``, ``_n_removed``, ``_n_spans``
     (removed runs) and ``_kept_sha256`` of the bytes that stay; ``text`` has
     those bytes without parts of characters at the cuts.  Null texts count as
-    empty.  Rows without an id count as those of id 0.
+    empty.  Rows without an id count as those of id 0.  All other columns pass
+    through, but for those of the added names, which are replaced.
     """
     limit_batches(docs.sparkSession)
     others = [c for c in docs.columns if c not in (doc_id, text)]
@@ -420,8 +433,21 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     runs = rows.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(_suffix_runs(parts), _packed(*(n for n, _ in RUN[1:])))
     spans = runs.groupBy("part").applyInArrow(_repeated(parts), _packed("docs", "begins", "ends"))
-    facts = "_n_bytes long, _n_removed long, _n_spans long, _kept_sha256 string"
-    result = f"doc_id long, text string, rest {plain.schema['rest'].dataType.simpleString()}, {facts}"
-    cut = rows.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut, result)
+    facts = ["_n_bytes long", "_n_removed long", "_n_spans long", "_kept_sha256 string"]
+    kinds = ", ".join(["doc_id long", "text string", *facts])
+    result = StructType(StructType.fromDDL(kinds).fields).add("rest", _nullable(plain.schema["rest"].dataType))
+    cut = rows.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cutter(result), result)
     back = {c: F.col(f"rest.c{k}") for k, c in enumerate(others)} | {doc_id: F.col("rest.id"), text: F.col("text")}
-    return cut.select(*(back[c].alias(c) for c in docs.columns), *(c.split()[0] for c in facts.split(", ")))
+    added = [c.split()[0] for c in facts]
+    return cut.select(*(back[c].alias(c) for c in docs.columns if c not in added), *added)
+
+
+def _nullable(kind: DataType) -> DataType:
+    """The type with nulls allowed at every depth."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _nullable(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_nullable(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(kind.keyType, _nullable(kind.valueType))
+    return kind

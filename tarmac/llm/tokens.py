@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from tarmac.llm.batches import give_back_memory
 from tarmac.llm.text import SLICE_BYTES, Slice, byte_class, slices, span_hashes
 
 #: Distinct pieces whose ids a worker keeps.  Frequent ones come early, so later ones are not kept.
-KEPT_PIECES = 3_000_000
+KEPT_PIECES = 1_200_000
+#: Seconds after which a worker without work for it drops its encoder.
+IDLE = 15.0
 #: Pieces encoded in one call; what the tokenizer returns takes far more memory than the ids.
 AT_ONCE = 2000
 #: First bytes of the blanks that take three bytes; those of two begin with C2.
@@ -38,6 +42,7 @@ class Encoder:
     The tokenizers in use never join a word with the blank after it, so a text
     may be cut before single blanks and each distinct piece encoded once.
     Blanks next to each other stay in one piece with the words around them.
+    Strings of special tokens have no blanks, and become those tokens.
     """
 
     def __init__(self, definition: str) -> None:
@@ -45,7 +50,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.keys = np.zeros(0, np.uint64)
         self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -111,12 +115,24 @@ def _piece_starts(part: Slice) -> np.ndarray:
 
 
 _encoders: dict[int, Encoder] = {}
+_expiry: list[Timer] = []
+
+
+def _drop_encoders() -> None:
+    _encoders.clear()
+    give_back_memory()
 
 
 def encoder(definition: Broadcast) -> Encoder:
-    """This worker's encoder, which keeps its words from task to task."""
+    """This worker's encoder, which keeps its words from task to task until none has come for a while."""
+    while _expiry:
+        _expiry.pop().cancel()
     key = hash(definition.value)
-    if key not in _encoders:
+    found = _encoders.get(key)
+    if found is None:
         _encoders.clear()
-        _encoders[key] = Encoder(definition.value)
-    return _encoders[key]
+        found = _encoders[key] = Encoder(definition.value)
+    _expiry.append(Timer(IDLE, _drop_encoders))
+    _expiry[-1].daemon = True
+    _expiry[-1].start()
+    return found

@@ -54,7 +54,7 @@ def texts() -> dict[int, str | None]:
         near = made[7].split(" ") * 3
         near[rng.randrange(len(near))] = f"new{k}"
         made[k] = " ".join(near)
-    return made | {80: None, 81: "", 82: "  \n\t ", 83: "a" * 300, 84: "b" + "a" * 80, 85: "a  b \n c  ", 86: " x y ", 87: "é" * 60}
+    return made | {80: None, 81: "", 82: "  \n\t ", 83: "a" * 300, 84: "b" + "a" * 80, 85: "a  b \n c  ", 86: " x y ", 87: "é" * 60, 88: "a <|endoftext|> b<|startoftext|>c"}
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,6 @@ def _ids(texts, name: str, end: int) -> dict[int, np.ndarray]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     found = {k: tokenizer.encode(t or "", add_special_tokens=False).ids for k, t in texts.items()}
     return {k: np.array([*ids, end], "<u4") for k, ids in found.items()}
 
@@ -306,5 +305,23 @@ def test_urls_follow_the_longest_rule_and_then_the_model(spark):
     assert (found[43].host, found[44].path, found[44].rule) == ("", "", None)
 
 
+def test_filters_keep_columns_of_any_name_and_type(spark):
+    good = " ".join(f"word{k}" for k in range(60))  # made up, as all texts here
+    names = ["_m", "_host", "host", "allowed_lines", "_found", "_hit", "found", "row", "rest", "part"]
+    rows = [(k, f"{good} {k}" if k < 3 else None, "s") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").select(
+        "*", F.current_timestamp().alias("at"), F.lit(1).alias("one"), *(F.lit("x").alias(n) for n in names)
+    )
+    benchmark = spark.createDataFrame([("i", " ".join(f"word{k}" for k in range(12)))], "item_id string, text string")
+    passed = quality.keep_good_documents(docs)
+    assert passed.columns == docs.columns and sorted(r.doc_id for r in passed.collect()) == [0, 1, 2]
+    cut = contamination.remove_items(docs, contamination.find_items(docs, benchmark)).collect()
+    assert {r.doc_id for r in cut} == {0, 1, 2, 3} and all(r._found == r._hit == "x" for r in cut)
+    assert "word11" not in cut[0].text and "word12" in cut[0].text
+    left = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    assert left[0].text == f"{good} 0" and left[1].text == "1" and left[3].text == ""
+    assert all(r.one == 1 and r.at is not None and r.part == "x" for r in left.values())
+
+
 def test_joined_words_are_split():
     assert urls.Segmenter({"spam": 5, "farm": 5, "a": 1}).words("SpamFarm-2") == ["spam", "farm", "2"]
