@@ -317,7 +317,7 @@ def commit_staged_batch(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, f"{base}/warehouse")
     commit_batch(ld, wh, 1)
     empty_staging(spark, base, staged_flights(ld).schema)
-    return wh.read("facts").filter("batch_id = 1").select(*FACT_COLUMNS)
+    return wh.read("facts", 1).select(*FACT_COLUMNS)
 
 
 def load_flight_batch(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
@@ -546,6 +546,6 @@ def stream_flight_files(spark: SparkSession, root: str) -> DataFrame:
     ld = flight_load(spark, root)
     load = st.file_loader(spark, ld.raw, ld.airport_feed, ld.carrier_feed, ld.cities, read_table(spark, root, "load_ledger"), wh)
     st.stream_files(spark, _table_glob(root, "landing_files"), landing.schema, load, f"{base}/checkpoint")
-    if not wh._exists("facts"):
+    if not wh.has("facts"):
         return ld.facts.limit(0)
     return st.final_facts(wh)

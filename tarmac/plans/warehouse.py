@@ -118,11 +118,17 @@ class FlightLoad:
         """Warehouse facts in table column order."""
         return self.facts_with_lineage.select(*FACT_COLUMNS)
 
+    @property
+    def stored_facts(self) -> DataFrame:
+        """Facts as the warehouse keeps them: with the file they came from."""
+        return self.facts_with_lineage.select(*FACT_COLUMNS, SOURCE_FILE, *self.carry)
+
     @cached_property
     def quarantine_with_lineage(self) -> DataFrame:
+        """Orphan flights as the warehouse keeps them: whole, so that they can be promoted later."""
         return (
             self._outcome(QUARANTINE)
-            .drop("_olat", "_olon", "_dlat", "_dlon", CONTRACT, OUTCOME)
+            .drop("day_part", "_olat", "_olon", "_dlat", "_dlon", CONTRACT, OUTCOME)
             .withColumn("rejected_at", self._run_date())
         )
 
@@ -143,6 +149,7 @@ class FlightLoad:
             "destination_airport",
             SOURCE_FILE,
             REJECT_REASON,
+            *self.carry,
         )
 
     @property

@@ -1,111 +1,152 @@
-"""File sources: on-time CSVs, reference CSVs, the landing manifest and zip archives."""
+"""File sources: a landing area with on-time CSVs, loose or in zip archives, and reference CSVs."""
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.schemas import AIRLINE_SCHEMA, AIRPORT_SCHEMA, RAW_FLIGHT_SCHEMA, SOURCE_FILE
+from tarmac.schemas import AIRLINE_SCHEMA, AIRPORT_SCHEMA, RAW_FLIGHT_COLUMNS, RAW_FLIGHT_FIELDS, RAW_FLIGHT_SCHEMA, SOURCE_FILE
 
+#: Quotes inside a quoted value are doubled, and a value may hold line breaks.
+CSV = {"header": True, "enforceSchema": True, "mode": "PERMISSIVE", "multiLine": True, "escape": '"'}
+#: Lines of an archive member passed on at once.
+CHUNK = 20_000
 
-def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
+
+def read_flights_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """On-time CSV lines with the fixed 20-column schema, bound by position.
 
     The header row is skipped; empty or unparsable fields become NULL, short
-    rows are padded and extra fields ignored (PERMISSIVE mode).  The landing
-    path of each line is kept as ``source_file``.
+    rows are padded and extra fields ignored.  The location of each line's file
+    is kept as ``source_file``.
     """
-    df = spark.read.csv(path, schema=RAW_FLIGHT_SCHEMA, header=True, mode="PERMISSIVE", enforceSchema=True)
-    return df.select(F.col("_metadata.file_path").alias(SOURCE_FILE), *RAW_FLIGHT_SCHEMA.fieldNames())
+    df = spark.read.csv(paths, schema=RAW_FLIGHT_SCHEMA, **CSV)
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return df.select(location.alias(SOURCE_FILE), *RAW_FLIGHT_COLUMNS)
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     """Airport reference CSV: iata, name, city, latitude, longitude, no cleansing."""
-    return spark.read.csv(path, schema=AIRPORT_SCHEMA, header=True, enforceSchema=True)
+    return spark.read.csv(path, schema=AIRPORT_SCHEMA, **CSV)
 
 
 def read_airlines_csv(spark: SparkSession, path: str) -> DataFrame:
     """Airline reference CSV: iata, name, no cleansing."""
-    return spark.read.csv(path, schema=AIRLINE_SCHEMA, header=True, enforceSchema=True)
+    return spark.read.csv(path, schema=AIRLINE_SCHEMA, **CSV)
+
+
+def _files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", pattern).load(root)
+
+
+def _members(archive: str, content: bytes) -> Iterator[tuple[zipfile.ZipFile, zipfile.ZipInfo]]:
+    """The files in an archive; one that can't be read fails the load."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as opened:
+            for info in opened.infolist():
+                if not info.is_dir():
+                    yield opened, info
+    except (zipfile.BadZipFile, zipfile.zlib.error, EOFError) as broken:
+        raise ValueError(f"unreadable archive: {archive}") from broken
 
 
-def discover_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Manifest of files under ``root`` at any depth matching ``glob``.
+LISTING = "path string, archive string, size_bytes long, modified_at timestamp_ntz"
+
+
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {"path": pa.string(), "archive": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+    for batch in batches:
+        for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            rows = [
+                {"path": i.filename, "archive": archive, "size_bytes": i.file_size, "modified_at": datetime(*i.date_time)}
+                for _, i in _members(archive, content.as_buffer())
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds.items()))
+
 
-    Returns path, file_name, size_bytes and modified_at.  File contents are
-    never read: only listing metadata is selected.
+def discover_files(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of all files under ``root`` at any depth, loose ones and those inside zip archives.
+
+    ``path`` is relative to ``root`` or the name within ``archive``, which is null for
+    loose files; then ``file_name``, ``size_bytes`` and ``modified_at``.  Archives
+    themselves are not listed.  Loose files are not opened.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    return listing.select(
-        "path",
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+    loose = _files(spark, root, "*").where(~F.col("path").endswith(".zip")).select(
+        F.substring("path", len(_qualified(spark, root)) + 2, 1 << 20).alias("path"),
+        F.lit(None).cast("string").alias("archive"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    packed = _files(spark, root, "*.zip").select("path", "content").mapInArrow(_list_members, LISTING)
+    listed = loose.unionByName(packed.withColumn("modified_at", F.col("modified_at").cast("timestamp")))
+    return listed.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
-ARCHIVE_LINE_SCHEMA = "archive string, member string, line_no long, line string"
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it, with its file system."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
 
 
-def _expand(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for archive, content in zip(batch["path"], batch["content"]):
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile as exc:
-                raise ValueError(f"unreadable archive: {archive}") from exc
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    rows = {"archive": [], "member": [], "line_no": [], "line": []}
-                    with zf.open(info) as fh:
-                        for no, raw in enumerate(io.TextIOWrapper(fh, encoding="utf-8", errors="replace")):
-                            rows["archive"].append(archive)
-                            rows["member"].append(info.filename)
-                            rows["line_no"].append(no)
-                            rows["line"].append(raw.rstrip("\r\n"))
-                            if len(rows["line"]) >= chunk:
-                                yield pd.DataFrame(rows)
-                                rows = {k: [] for k in rows}
-                    if rows["line"]:
-                        yield pd.DataFrame(rows)
-
-
-def extract_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:
-    """Lines of every member of every zip archive under ``root``.
-
-    Archives are spread over tasks (one archive is one value, so it is not
-    split further) and expanded on executors in chunks of lines; member
-    names are only labels, never used as file system paths.
-    """
-    archives = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select("path", "content")
-    )
-    return archives.mapInPandas(_expand, ARCHIVE_LINE_SCHEMA)
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["archive", SOURCE_FILE, *RAW_FLIGHT_COLUMNS]
+    width = len(RAW_FLIGHT_COLUMNS)
 
+    def chunk(archive: str, member: str, rows: list[list[str]]) -> pa.RecordBatch:
+        columns = zip(*((r + [None] * width)[:width] for r in rows), strict=True)
+        labels = [[archive] * len(rows), [member] * len(rows)]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in [*labels, *columns]], names=names)
 
-def parse_archive_lines(lines: DataFrame) -> DataFrame:
-    """Parse expanded CSV lines (header lines skipped) into the raw flight columns."""
-    body = lines.filter(F.col("line_no") > 0)
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_FLIGHT_SCHEMA.fields)
-    parsed = body.select(
-        F.concat_ws("!", "archive", "member").alias(SOURCE_FILE),
-        F.from_csv("line", ddl, {"mode": "PERMISSIVE"}).alias("r"),
-    )
-    return parsed.select(SOURCE_FILE, "r.*")
+    for batch in batches:
+        for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            for opened, info in _members(archive, content.as_buffer()):
+                if not info.filename.endswith(".csv"):
+                    continue
+                with io.TextIOWrapper(opened.open(info), "utf-8", errors="replace", newline="") as file:
+                    reader = csv.reader(file)
+                    next(reader, None)
+                    rows = []
+                    for row in reader:
+                        if row:
+                            rows.append(row)
+                        if len(rows) == CHUNK:
+                            yield chunk(archive, info.filename, rows)
+                            rows = []
+                    if rows:
+                        yield chunk(archive, info.filename, rows)
+
+
+def read_flights_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the CSV files in all zip archives under ``root``, as ``read_flights_csv`` gives them, with their ``archive``.
+
+    Archives are spread over tasks and unpacked there in chunks of lines.  An
+    archive is one value of at most 2 GB.  Names inside archives are only
+    labels, never used as paths.
+    """
+    text = ", ".join(f"{c} string" for c in ["archive", SOURCE_FILE, *RAW_FLIGHT_COLUMNS])
+    lines = _files(spark, root, "*.zip").select("path", "content").mapInArrow(_lines, text)
+    typed = [F.when(F.col(c) != "", F.col(c)).try_cast(t).alias(c) for c, t in RAW_FLIGHT_FIELDS]
+    return lines.select("archive", SOURCE_FILE, *typed)
+
+
+def read_landed_flights(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Lines of the chosen ``files`` of a landing area (rows of ``discover_files``), with their ``source_file``."""
+    chosen = files.select("path", "archive")
+    packed = read_flights_zip(spark, root)
+    same = (packed["archive"] == chosen["archive"]) & (packed[SOURCE_FILE] == chosen["path"])
+    packed = packed.join(chosen, same, "left_semi").drop("archive")
+    base = _qualified(spark, root)
+    loose = [f"{base}/{r.path}" for r in chosen.where("archive is null").collect()]  # the files of one load
+    if not loose:
+        return packed
+    lines = read_flights_csv(spark, loose)
+    return packed.unionByName(lines.withColumn(SOURCE_FILE, F.substring(SOURCE_FILE, len(base) + 2, 1 << 20)))

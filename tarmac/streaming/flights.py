@@ -102,28 +102,27 @@ def file_loader(
 ):
     """A ``foreachBatch`` function that loads each micro-batch of landing-manifest rows.
 
-    New files (one path per base name, names already in ``ledger`` or loaded
-    by an earlier micro-batch skipped) are cleansed, promoted and published
-    with their file names, under the id after the last committed one.  A
-    replayed epoch finds no new file and does nothing, and a query that starts
-    anew over an existing warehouse goes on behind its batches.
+    New files (names already in ``ledger`` skipped) are cleansed, promoted and
+    published with their names, under the id after the last committed one.  Of
+    files that share a name the path that sorts first counts, whenever it
+    arrives: a copy that sorts later than one already loaded is left out, and an
+    earlier one is loaded too and takes its place when the tables are read by
+    ``current_rows``.  A replayed epoch finds no new file and does nothing, and a query
+    that starts anew over an existing warehouse goes on behind its batches.
     """
 
     def load(manifest: DataFrame, epoch_id: int) -> None:
-        loaded = ledger.select("file_name").unionByName(wh.committed_files())
-        new = select_new_files(manifest, loaded).persist()
-        try:
-            if new.limit(1).count() == 0:
-                return
-            chosen = new.select(F.col("path").alias("_path"))
-            raw = lines.join(chosen, lines[SOURCE_FILE] == chosen["_path"], "left_semi")
-            ld = FlightLoad(raw, airport_feed, carrier_feed, cities)
-            from tarmac.plans.loads import commit_batch
-
-            last = wh.ledger().agg(F.max("batch_id")).first()[0] or 0
-            commit_batch(ld, wh, last + 1, new.select("file_name", "path"))
-        finally:
-            new.unpersist()
+        known = wh.committed_files().groupBy("file_name").agg(F.min("path").alias("_known"))
+        new = select_new_files(manifest, ledger).join(known, "file_name", "left")
+        new = new.where(F.col("_known").isNull() | (F.col("path") < F.col("_known"))).select("file_name", "path")
+        files = [tuple(r) for r in new.collect()]  # the files of one micro-batch
+        if not files:
+            return
+        raw = lines.where(F.col(SOURCE_FILE).isin([path for _, path in files]))
+        ld = FlightLoad(raw, airport_feed, carrier_feed, cities)
+        from tarmac.plans.loads import commit_batch
+
+        commit_batch(ld, wh, max(wh.batches(), default=0) + 1, spark.createDataFrame(files, "file_name string, path string"))
 
     return load
 
@@ -145,5 +144,11 @@ def stream_files(
     q.awaitTermination()
 
 
+def current_rows(wh: Warehouse, table: str) -> DataFrame:
+    """Rows of a table without those from copies of a file that another copy replaced."""
+    first = wh.committed_files().groupBy("file_name").agg(F.min("path").alias(SOURCE_FILE))
+    return wh.read(table).join(first, SOURCE_FILE, "left_semi")
+
+
 def final_facts(wh: Warehouse) -> DataFrame:
-    return wh.read("facts").select(*FACT_COLUMNS)
+    return current_rows(wh, "facts").select(*FACT_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac import jobs
 from tarmac.plans.loads import commit_batch, stage_batch
+from tarmac.schemas import FACT_COLUMNS
 from tarmac.sinks.warehouse import Warehouse
 from tarmac.streaming.flights import file_loader
 
@@ -46,8 +47,7 @@ def test_what_is_staged_is_committed(spark, data_dir, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
     commit_batch(replace(ld, staged=staged), wh, 1)
     commit_batch(replace(ld, staged=staged.withColumn("tail_number", F.lit("N1"))), wh, 2)
-    facts = wh.read("facts")
-    first, second = (facts.filter(F.col("batch_id") == k).drop("batch_id", "attempt") for k in (1, 2))
+    first, second = (wh.read("facts", k).select(*FACT_COLUMNS) for k in (1, 2))
     assert ld.facts.count() > 0
     assert first.exceptAll(ld.facts).isEmpty() and ld.facts.exceptAll(first).isEmpty()
     assert second.count() == first.count()
@@ -70,4 +70,4 @@ def test_stream_with_a_new_checkpoint_loads_new_files_into_an_old_warehouse(spar
     for _ in range(2):  # the second time is a replay
         start()(manifest.filter(F.col("path") == paths[1]), 0)
         assert wh.committed_files().count() == 2
-    assert sorted(r.batch_id for r in wh.ledger().collect()) == [1, 2]
+    assert wh.batches() == [1, 2]
