@@ -55,8 +55,13 @@ def quarantine_unknown_city_airports(spark: SparkSession, root: str) -> DataFram
 
 
 def stage_city_names(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct airport names written to the city staging table."""
-    return reports.stage_city_names(read_table(spark, root, "airport_feed"))
+    """Replace the city staging table with the distinct airport names, and return them."""
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import write_staging
+
+    base = fresh_location(spark, "stage_city_names")
+    write_staging(reports.stage_city_names(read_table(spark, root, "airport_feed")), base, "cities")
+    return spark.read.parquet(f"{base}/staging/cities")
 
 
 # Batch reports ------------------------------------------------------------------
@@ -169,9 +174,10 @@ def carrier_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_flight_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Total flight hours per airline over the facts."""
-    ld = flight_load(spark, root)
-    return reports.airline_flight_hours(ld.facts, ld.airlines)
+    """Commit the facts and airlines, then total the flight hours per airline over the warehouse's tables."""
+    ld, wh = flight_load(spark, root), _new_warehouse(spark, "airline_flight_hours")
+    wh.publish(1, {"facts": ld.stored_facts, "airlines": ld.airlines})
+    return reports.airline_flight_hours(wh.read("facts"), wh.read("airlines"))
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -377,6 +383,106 @@ def backfill_all_batches(spark: SparkSession, root: str) -> DataFrame:
     return backfill(flight_load(spark, root), read_table(spark, root, "landing_files"), wh)
 
 
+def _new_warehouse(spark: SparkSession, job: str):
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.sinks.warehouse import Warehouse
+
+    return Warehouse(spark, fresh_location(spark, job) + "/warehouse")
+
+
+def _deliveries(spark: SparkSession, root: str, job: str):
+    """A warehouse with one batch for each month in which files arrived."""
+    from tarmac.plans.backfill import publish_files
+
+    wh = _new_warehouse(spark, job)
+    publish_files(replace(flight_load(spark, root), cities=None), deliveries.delivery_batches(read_table(spark, root, "landing_files")), wh)
+    return wh
+
+
+def withdraw_flight_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Load every file of the ledger under its batch, then take the latest batch back out;
+    per file, its facts before and after and whether a load would pick it up again."""
+    from tarmac.plans.backfill import publish_files
+    from tarmac.plans.corrections import first_paths, withdraw_batch
+    from tarmac.sources.landing import select_new_files
+
+    landed, ledger = read_table(spark, root, "landing_files"), read_table(spark, root, "load_ledger")
+    wh = _new_warehouse(spark, "withdraw_flight_batch")
+    files = ledger.join(first_paths(landed), "file_name", "left").select("file_name", "path", "batch_id")
+    publish_files(replace(flight_load(spark, root), cities=None), files, wh)
+    counts = withdraw_batch(wh, wh.batches()[-1])
+    again = select_new_files(landed, wh.committed_files()).select("file_name", F.lit(True).alias("loads_again"))
+    return counts.join(again, "file_name", "left").select(
+        "file_name", "batch_id", "facts_before", "facts_after", F.coalesce("loads_again", F.lit(False)).alias("loads_again")
+    )
+
+
+def release_quarantined_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Load all lines with the first version of both feeds, then merge the second one and
+    promote the quarantined flights whose codes have become known; returns these."""
+    from tarmac.plans.corrections import release_quarantined
+    from tarmac.plans.loads import commit_batch
+
+    ld = flight_load(spark, root)
+    wh = _new_warehouse(spark, "release_quarantined_flights")
+    first, later = F.col("feed_version") == 1, F.col("feed_version") > 1
+    commit_batch(replace(ld, airport_feed=ld.airport_feed.where(first), carrier_feed=ld.carrier_feed.where(first)), wh, 1)
+    return release_quarantined(wh, ld.airport_feed.where(later), ld.carrier_feed.where(later))
+
+
+def insert_raw_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Insert every raw line without cleansing into a new fact table with defaults and
+    NOT NULL rules; returns the accepted rows."""
+    from tarmac.plans.inserts import insert_lines
+
+    ld = flight_load(spark, root)
+    return insert_lines(_new_warehouse(spark, "insert_raw_flights"), 1, ld.raw, ld.airports, ld.airlines)
+
+
+def replace_resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the first copy of each landed file, then let the newest copy take its place where
+    a file was delivered again; per such file, what the correction changed."""
+    from tarmac.plans.backfill import backfill
+    from tarmac.plans.corrections import correct_resent_files
+
+    landed = read_table(spark, root, "landing_files")
+    ld = replace(flight_load(spark, root), cities=None)
+    wh = _new_warehouse(spark, "replace_resent_files")
+    backfill(ld, landed, wh)
+    return correct_resent_files(wh, ld, landed.where(F.col("file_name").endswith(".csv")))
+
+
+def compact_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load files by the month they arrived in, then regroup the facts into few files per flight month."""
+    from tarmac.plans.corrections import compact_facts
+
+    return compact_facts(_deliveries(spark, root, "compact_warehouse"))
+
+
+def refresh_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary per airline and month, then refresh the months that the latest batch touches."""
+    from tarmac.plans.summary import read_summary, refresh_summary
+
+    wh = _deliveries(spark, root, "refresh_monthly_summary")
+    latest = wh.read("facts").agg(F.max("batch_id")).first()[0] or 0
+    earlier = max((b for b in wh.batches() if b < latest), default=0)
+    refresh_summary(wh, earlier)
+    refresh_summary(wh, latest)
+    return read_summary(wh, latest)
+
+
+def publish_flight_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the facts with airline and airport names as monthly CSV extracts, and read them back."""
+    from tarmac.sinks.extracts import publish_extracts, read_extracts
+    from tarmac.sinks.locations import fresh_location
+
+    ld = flight_load(spark, root)
+    path = fresh_location(spark, "publish_flight_extracts")
+    named = reports.named_facts(ld.facts, ld.airports, ld.airlines)
+    publish_extracts(named, path, "month", F.date_format("flight_date", "yyyy-MM"))
+    return read_extracts(spark, path, named.schema)
+
+
 # Cascades ----------------------------------------------------------------------
 
 
@@ -430,6 +536,13 @@ def monthly_restatements(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.monthly_restatements(flight_load(spark, root).facts_with_lineage, files)
 
 
+def one_stop_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Airport pairs without a direct flight: their one-stop connections and the hub with most of them."""
+    from tarmac.plans import connections
+
+    return connections.one_stop_connections(current_flight_records(spark, root))
+
+
 def tail_turnaround_times(spark: SparkSession, root: str) -> DataFrame:
     """Per followed aircraft and airport: hours on the ground before the next departure of the day."""
     load = replace(flight_load(spark, root), raw=read_table(spark, root, "aircraft_legs"))
@@ -549,3 +662,14 @@ def stream_flight_files(spark: SparkSession, root: str) -> DataFrame:
     if not wh.has("facts"):
         return ld.facts.limit(0)
     return st.final_facts(wh)
+
+
+def stream_aircraft_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where each followed aircraft is, kept up to date while its lines arrive as a stream."""
+    from tarmac.sinks.locations import fresh_location
+    from tarmac.streaming import flights as st
+
+    base = fresh_location(spark, "stream_aircraft_positions")
+    ld = replace(flight_load(spark, root), raw=st.line_stream(spark, _table_glob(root, "aircraft_legs")))
+    st.run_available(st.aircraft_positions_stream(ld.facts), f"{base}/out", f"{base}/checkpoint", "update")
+    return st.latest_per_key(spark, f"{base}/out", ["tail_number"])

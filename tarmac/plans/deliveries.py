@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.schemas import FACT_COLUMNS, SOURCE_FILE
@@ -27,16 +27,32 @@ def current_flight_records(facts: DataFrame, files: DataFrame) -> DataFrame:
     return latest.select("_last._fact.*", f"_last.{SOURCE_FILE}", "n_reports")
 
 
+def flight_month() -> Column:
+    """First day of the month of ``flight_date``."""
+    return F.trunc("flight_date", "month")
+
+
+def arrival_months(files: DataFrame) -> DataFrame:
+    """``file_name``, ``path`` and ``reported_month`` (in UTC) of the path that sorts first under each name."""
+    kept = files.groupBy("file_name").agg(F.min(F.struct("path", "modified_at")).alias("_f"))
+    arrived = F.to_utc_timestamp("_f.modified_at", F.current_timezone())
+    return kept.select("file_name", F.col("_f.path").alias("path"), F.trunc(arrived, "month").alias("reported_month"))
+
+
+def delivery_batches(files: DataFrame) -> DataFrame:
+    """Each file with the batch of the month it arrived in, such as 202401."""
+    month = F.col("reported_month")
+    return arrival_months(files).select("file_name", "path", (F.year(month) * 100 + F.month(month)).cast("long").alias("batch_id"))
+
+
 def monthly_restatements(facts: DataFrame, files: DataFrame) -> DataFrame:
     """Flights of each month by the month in which their file arrived, with running totals.
 
     Of files that share a base name only the path that sorts first counts, so
     resent copies add nothing.  Months are in UTC.
     """
-    kept = files.groupBy("file_name").agg(F.min(F.struct("path", "modified_at")).alias("_f"))
-    arrived = F.to_utc_timestamp("_f.modified_at", F.current_timezone())
-    kept = kept.select(F.col("_f.path").alias(SOURCE_FILE), F.trunc(arrived, "month").alias("reported_month"))
-    per_file = facts.groupBy(SOURCE_FILE, F.trunc("flight_date", "month").alias("flight_month")).agg(
+    kept = arrival_months(files).select(F.col("path").alias(SOURCE_FILE), "reported_month")
+    per_file = facts.groupBy(SOURCE_FILE, flight_month().alias("flight_month")).agg(
         F.count("*").alias("_n"), F.count_if("cancelled").alias("_cancelled")
     )
     months = per_file.join(kept, SOURCE_FILE).groupBy("flight_month", "reported_month").agg(

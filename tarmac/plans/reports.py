@@ -611,3 +611,15 @@ def delay_propagation_chains(facts: DataFrame, late_minutes: int = 15) -> DataFr
         "propagated_minutes",
         F.col("_last.destination_airport").alias("last_destination"),
     )
+
+
+def named_facts(facts: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Facts with the name of their airline, and the name and city of both airports."""
+    named = facts.join(airlines.select(F.col("iata").alias("airline"), F.col("name").alias("airline_name")), "airline")
+    for role in ("origin", "destination"):
+        own = airports.select(
+            F.col("iata").alias(f"{role}_airport"), F.col("name").alias(f"{role}_name"), F.col("city").alias(f"{role}_city")
+        )
+        named = named.join(own, f"{role}_airport")
+    added = ["airline_name", "origin_name", "origin_city", "destination_name", "destination_city"]
+    return named.select(*facts.columns, *added)

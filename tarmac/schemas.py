@@ -8,6 +8,9 @@ order.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -168,6 +171,34 @@ FACT_NOT_NULL = [
     "weather_delay",
 ]
 CANCELLATION_REASON_MAX_LENGTH = 1
+# What the fact table stores in columns that an inserted row leaves out; others without a value are null.
+FACT_DEFAULTS = {
+    "departure_delay": "0",
+    "arrival_delay": "0",
+    "distance": "0",
+    "air_system_delay": "0",
+    "security_delay": "0",
+    "airline_delay": "0",
+    "late_aircraft_delay": "0",
+    "weather_delay": "0",
+    "diverted": "false",
+    "cancelled": "false",
+}
+# The only fact columns that may be null.
+FACT_NULLABLE = ["cancellation_reason", "departure_hour", "arrival_hour"]
+# Fact columns that are no integers.
+FACT_TYPES = {
+    "flight_date": DateType(),
+    "airline": StringType(),
+    "tail_number": StringType(),
+    "origin_airport": StringType(),
+    "destination_airport": StringType(),
+    "distance": DecimalType(8, 3),
+    "is_long_haul": BooleanType(),
+    "diverted": BooleanType(),
+    "cancelled": BooleanType(),
+    "cancellation_reason": StringType(),
+}
 # numeric(8,3): values must stay below 10^5 in absolute value.
 DISTANCE_LIMIT = 100000.0
 DISTANCE_SCALE = 3

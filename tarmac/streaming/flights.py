@@ -91,6 +91,19 @@ def daily_counts_with_watermark(lines: DataFrame, lateness: str = "45 days") ->
     )
 
 
+def aircraft_positions_stream(facts: DataFrame) -> DataFrame:
+    """Where each aircraft is after its last flight so far; the state is that flight alone.
+
+    The last flight has the latest date, then the highest departure hour, then
+    sorts last, so repeated and late lines never move an aircraft back.  A
+    cancelled flight leaves it at the origin, and a diverted one at no known airport.
+    """
+    order = ["flight_date", "departure_hour", "flight_number", "origin_airport", "destination_airport", "cancelled", "diverted"]
+    last = facts.groupBy("tail_number").agg(F.max(F.struct(*order)).alias("f"))
+    airport = F.when(F.col("f.cancelled"), F.col("f.origin_airport")).when(~F.col("f.diverted"), F.col("f.destination_airport"))
+    return last.select("tail_number", airport.alias("airport"), "f.flight_date", "f.departure_hour")
+
+
 def file_loader(
     spark: SparkSession,
     lines: DataFrame,

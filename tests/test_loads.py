@@ -11,7 +11,8 @@ from tarmac import jobs
 from tarmac.plans.loads import commit_batch, stage_batch
 from tarmac.schemas import FACT_COLUMNS
 from tarmac.sinks.warehouse import Warehouse
-from tarmac.streaming.flights import file_loader
+from tarmac.streaming.flights import current_rows, file_loader, final_facts
+from tests.lines import load
 
 
 def test_load_metrics_law(spark, data_dir):
@@ -71,3 +72,24 @@ def test_stream_with_a_new_checkpoint_loads_new_files_into_an_old_warehouse(spar
         start()(manifest.filter(F.col("path") == paths[1]), 0)
         assert wh.committed_files().count() == 2
     assert wh.batches() == [1, 2]
+
+
+def test_facts_are_the_same_whatever_order_files_arrive_in(spark, scratch_dir):
+    ld = load(
+        spark,
+        {"source_file": "a/x.csv", "flight_number": "1"},
+        {"source_file": "b/x.csv", "flight_number": "2"},
+        {"source_file": "b/x.csv", "flight_date": "none"},
+        {"source_file": "b/y.csv", "flight_number": "3"},
+        {"source_file": "c/known.csv", "flight_number": "4"},
+    )
+    paths = ["a/x.csv", "b/x.csv", "b/y.csv", "c/known.csv"]
+    ledger = spark.createDataFrame([("known.csv",)], "file_name string")
+    for k, order in enumerate(([0, 1, 2, 3], [3, 2, 1, 0], [1, 2, 0, 0])):
+        wh = Warehouse(spark, os.path.join(scratch_dir, str(k)))
+        arrive = file_loader(spark, ld.raw, ld.airport_feed, ld.carrier_feed, None, ledger, wh)
+        for epoch, p in enumerate(order):
+            rows = [(paths[p].rpartition("/")[2], paths[p], 1, None)]
+            arrive(spark.createDataFrame(rows, "file_name string, path string, size_bytes long, modified_at timestamp"), epoch)
+        assert sorted(r.flight_number for r in final_facts(wh).collect()) == [1, 3]
+        assert current_rows(wh, "contract_rejects").isEmpty()
