@@ -94,9 +94,11 @@ def _find_anchors(parts: int):
 
         def runs() -> pa.RecordBatch:
             keys, docs, places = (np.concatenate(c) for c in zip(*held, strict=True))
+            # Anchors have the least hashes of all places, so the hash itself would crowd the first parts.
+            to = (mix(keys) % np.uint64(parts)).astype(np.int64)
             rows = [
                 (part, _planes(k), _planes(d), _planes(p))
-                for part, (k, d, p) in _deal(((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), parts, keys, docs, places)
+                for part, (k, d, p) in _deal(to, parts, keys, docs, places)
             ]
             kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
