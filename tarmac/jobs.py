@@ -486,12 +486,16 @@ def publish_flight_extracts(spark: SparkSession, root: str) -> DataFrame:
 # Cascades ----------------------------------------------------------------------
 
 
-def _write_pair(spark: SparkSession, job: str, dim: DataFrame, facts: DataFrame) -> None:
+def _cascade(spark: SparkSession, root: str, job: str, apply) -> DataFrame:
+    """Write the facts, then the changed dimension and facts beside them; returns the summary of changes."""
     from tarmac.sinks.locations import fresh_location
 
-    out = fresh_location(spark, job)
+    ld, out = flight_load(spark, root), fresh_location(spark, job)
+    ld.facts.write.parquet(f"{out}/before")
+    summary, dim, facts = apply(ld.airports, spark.read.parquet(f"{out}/before"), read_table(spark, root, "code_changes"))
     dim.write.parquet(f"{out}/airports")
     facts.write.parquet(f"{out}/facts")
+    return summary
 
 
 def cascade_remove_airports(spark: SparkSession, root: str) -> DataFrame:
@@ -499,10 +503,7 @@ def cascade_remove_airports(spark: SparkSession, root: str) -> DataFrame:
     dimension and facts are written to a new location."""
     from tarmac.plans.cascades import remove_airports
 
-    ld = flight_load(spark, root)
-    summary, dim, facts = remove_airports(ld.airports, ld.facts, read_table(spark, root, "code_changes"))
-    _write_pair(spark, "cascade_remove_airports", dim, facts)
-    return summary
+    return _cascade(spark, root, "cascade_remove_airports", remove_airports)
 
 
 def cascade_rename_airports(spark: SparkSession, root: str) -> DataFrame:
@@ -510,10 +511,7 @@ def cascade_rename_airports(spark: SparkSession, root: str) -> DataFrame:
     dimension and rewritten facts are written to a new location."""
     from tarmac.plans.cascades import rename_airports
 
-    ld = flight_load(spark, root)
-    summary, dim, facts = rename_airports(ld.airports, ld.facts, read_table(spark, root, "code_changes"))
-    _write_pair(spark, "cascade_rename_airports", dim, facts)
-    return summary
+    return _cascade(spark, root, "cascade_rename_airports", rename_airports)
 
 
 # Aircraft sequences and the route network ---------------------------------------
