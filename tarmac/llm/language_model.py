@@ -10,7 +10,9 @@ Every word that occurs ``LEAST`` times or more also has vectors of its own, so
 what is learned about word order grows with the corpus.  Tasks go through all
 training texts and learn, against sampled noise words, how much likelier a word
 is after another than their classes say; their results are joined as
-independent evidence.
+independent evidence.  To score a word exactly, words are grouped: the model
+gives a group its share among all groups and a word its share of its group, so
+probabilities add up to 1 at a cost that grows with the root of the vocabulary.
 
 A plain unigram score is returned beside the model's for comparison.
 """
@@ -202,6 +204,10 @@ class WordVectors:
     ``gain`` is the natural log of how much likelier a class is after another
     than overall; ``share`` and ``classes`` are those of the words, most frequent
     first.  The last row of ``before`` and ``after`` stands for all other words.
+
+    ``order`` lists the words group by group, ``begins`` where each group begins
+    there, ``group`` the group of each word and ``centre`` the mean of the
+    ``after`` vectors of each group.
     """
 
     gain: np.ndarray
@@ -210,13 +216,29 @@ class WordVectors:
     before: np.ndarray
     after: np.ndarray
     log_total: np.ndarray
+    order: np.ndarray | None = None
+    begins: np.ndarray | None = None
+    group: np.ndarray | None = None
+    centre: np.ndarray | None = None
 
     def score(self, last: np.ndarray, now: np.ndarray) -> np.ndarray:
         """log10 of the factor by which each word is likelier than its class says."""
-        found = np.zeros(len(now))
-        for k in range(0, len(now), STEP):
-            a, b = last[k : k + STEP], now[k : k + STEP]
-            found[k : k + STEP] = np.einsum("ij,ij->i", self.before[a], self.after[b]) - self.log_total[a]
+        found = -self.log_total[last]
+        words = len(self.share)
+        both = np.flatnonzero((last < words) & (now < words))
+        both = both[np.argsort(self.group[now[both]], kind="stable")] if len(both) else both
+        groups = self.group[now[both]] if len(both) else both
+        cuts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True]) if len(both) else [0]
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            members = self.order[slice(*self.begins[groups[start] : groups[start] + 2])]
+            weight = self.share[members] / self.share[members].sum()
+            for k in range(start, stop, STEP):
+                at = both[k : min(k + STEP, stop)]
+                x = self.before[last[at]]
+                found[at] += x @ self.centre[groups[start]]
+                if len(members) > 1:
+                    total = np.exp((x @ self.after[members].T).clip(-30, 30)) @ weight.astype(np.float32)
+                    found[at] += np.einsum("ij,ij->i", x, self.after[now[at]]).clip(-30, 30) - np.log(total)
         return found / np.log(10)
 
 
@@ -272,15 +294,17 @@ def learn_vectors(texts: DataFrame, vocabulary: Vocabulary, model: np.ndarray) -
 
     Each task starts from the same vectors.  A task's change of a row counts by
     its evidence, so changes of rare words add up and those of frequent ones are averaged.
+    Changes travel as bytes, each row with its own scale.
     """
     start = start_vectors(vocabulary, model)
     if not vocabulary.own:
         return start
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+    size = (vocabulary.own + 1) // PARTS + 1
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, start = shared.value
-        learner = None
+        vocabulary, model = shared.value
+        start, learner = start_vectors(vocabulary, model), None
         for batch in batches:
             for _, hashes, first in _hashed(batch[0]):
                 learner = learner or _Learner(start, len(hashes))
@@ -295,25 +319,28 @@ def learn_vectors(texts: DataFrame, vocabulary: Vocabulary, model: np.ndarray) -
             rows = np.flatnonzero(learner.evidence[side])
             for part in range(PARTS):
                 own = rows[rows % PARTS == part]
-                sure = learner.evidence[side][own]
-                change = (value[own] - old[own]) * (1 + sure)[:, None]
+                change = value[own] - old[own]
+                scale = np.abs(change).max(1, initial=1e-12) / 127
+                small = np.rint(change / scale[:, None]).astype(np.int8)
+                numbers = np.diff(own // PARTS, prepend=0).astype(np.int32)
                 columns = [pa.array([side * PARTS + part], pa.int32())]
-                columns += [pa.array([x.tobytes()], pa.binary()) for x in (own, sure, change.astype(np.float32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "rows", "sure", "change"])
+                columns += [pa.array([x.tobytes()], pa.binary()) for x in (numbers, learner.evidence[side][own], scale, small)]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "rows", "sure", "scale", "change"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, sums = len(shared.value[1].before) // PARTS + 1, {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, *raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rows = np.frombuffer(raw[0], np.int64) // PARTS
+                rows = np.cumsum(np.frombuffer(raw[0], np.int32))
+                sure, scale = (np.frombuffer(x, np.float32) for x in raw[1:3])
                 total = sums.setdefault(part, np.zeros((size, WIDTH + 1), np.float32))
-                total[rows, 0] += np.frombuffer(raw[1], np.float32)
-                total[rows, 1:] += np.frombuffer(raw[2], np.float32).reshape(-1, WIDTH)
+                total[rows, 0] += sure
+                total[rows, 1:] += np.frombuffer(raw[3], np.int8).reshape(-1, WIDTH) * (scale * (1 + sure))[:, None]
         for part, total in sums.items():
             change = total[:, 1:] / (1 + total[:, :1])
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([change.tobytes()], pa.binary())], names=["part", "change"])
 
-    learned = texts.mapInArrow(learn, "part int, rows binary, sure binary, change binary")
+    learned = texts.mapInArrow(learn, "part int, rows binary, sure binary, scale binary, change binary")
     for row in learned.repartition("part").mapInArrow(join, "part int, change binary").toLocalIterator():
         side, part = divmod(row["part"], PARTS)
         value = (start.before, start.after)[side][part::PARTS]
@@ -323,22 +350,38 @@ def learn_vectors(texts: DataFrame, vocabulary: Vocabulary, model: np.ndarray) -
     return start
 
 
-def normalise(vectors: WordVectors, exact: int = 2000, sampled: int = 2000) -> None:
-    """Set ``log_total`` so that the probabilities after each word add up to 1.
-
-    The most frequent words are summed one by one, the others by a sample.
-    """
-    v, words = vectors, len(vectors.share)
-    chosen, weight = np.arange(min(exact, words)), v.share[:exact]
-    if words > exact:
-        rest = np.cumsum(v.share[exact:])
-        at = np.searchsorted(rest, (np.arange(sampled) + 0.5) / sampled * rest[-1]).clip(0, len(rest) - 1)
-        chosen, weight = np.r_[chosen, exact + at], np.r_[weight, np.full(sampled, rest[-1] / sampled)]
-    other, weight = v.after[chosen].T, weight.astype(np.float32)
-    likely = np.exp(v.gain[:, v.classes[chosen]]) * weight
-    for k in range(0, words, STEP):
-        rows = slice(k, min(k + STEP, words))
-        more = np.expm1((v.before[rows] @ other).clip(-30, 30))
+def group_words(vectors: WordVectors) -> None:
+    """Group words of one class with similar vectors, at most about the root of their number in each."""
+    v, limit = vectors, max(1, int(np.sqrt(len(vectors.share))))
+    order = np.argsort(v.classes, kind="stable")
+    waiting = np.split(order, np.flatnonzero(np.diff(v.classes[order])) + 1)
+    groups = []
+    while waiting:
+        words = waiting.pop()
+        if len(words) <= limit:
+            groups.append(words)
+            continue
+        own = v.after[words] - v.after[words].mean(0)
+        widest = np.linalg.eigh(own.T @ own)[1][:, -1]
+        waiting += np.array_split(words[np.argsort(own @ widest, kind="stable")], 2)
+    v.order = np.concatenate(groups)
+    v.begins = np.r_[0, np.cumsum([len(g) for g in groups])]
+    v.group = np.empty(len(v.order), np.int64)
+    v.group[v.order] = np.repeat(np.arange(len(groups)), np.diff(v.begins))
+    total = np.add.reduceat(v.share[v.order], v.begins[:-1])
+    sums = np.add.reduceat(v.after[v.order] * v.share[v.order, None], v.begins[:-1])
+    v.centre = (sums / total[:, None]).astype(np.float32)
+
+
+def normalise(vectors: WordVectors) -> None:
+    """Group the words, and set ``log_total`` so that the probabilities of all groups after each word add up to 1."""
+    group_words(vectors)
+    v, first = vectors, vectors.order[vectors.begins[:-1]]
+    weight = np.add.reduceat(v.share[v.order], v.begins[:-1]).astype(np.float32)
+    likely = np.exp(v.gain[:, v.classes[first]]) * weight
+    for k in range(0, len(v.share), STEP):
+        rows = slice(k, min(k + STEP, len(v.share)))
+        more = np.expm1((v.before[rows] @ v.centre.T).clip(-30, 30))
         v.log_total[rows] = np.log(np.maximum(1 + np.einsum("ij,ij->i", likely[v.classes[rows]], more), 1e-6))
 
 
@@ -347,13 +390,15 @@ def _scorer(vocabulary: Vocabulary, model: np.ndarray, vectors: WordVectors):
 
     def score(text: pa.Array) -> pa.Array:
         words, plain, learned, rare = [], [], [], []
+        pairs, lengths = [np.zeros((2, 0), np.int64)], []
         for _, hashes, first in _hashed(text):
             at, frequent = vocabulary.find(hashes)
             now = _with_ends(vocabulary.word_classes(at, frequent), first, END)
             own = _with_ends(vocabulary.word_vectors(at, frequent), first, vocabulary.own)
-            steps = model[np.r_[END, now[:-1]], now] + vectors.score(np.r_[vocabulary.own, own[:-1]], own)
+            pairs.append(np.stack([np.r_[vocabulary.own, own[:-1]], own]))
             ends = first[1:] + np.arange(1, len(first))
-            sums = np.r_[0, np.cumsum(steps)][np.r_[0, ends]]
+            lengths.append(np.diff(ends, prepend=0))
+            sums = np.r_[0, np.cumsum(model[np.r_[END, now[:-1]], now], dtype=float)][np.r_[0, ends]]
             known = np.zeros((2, len(hashes) + 1))
             if len(vocabulary.hashes):
                 known[0, 1:] = np.cumsum(np.where(frequent, vocabulary.log_count[at], 0))
@@ -363,6 +408,8 @@ def _scorer(vocabulary: Vocabulary, model: np.ndarray, vectors: WordVectors):
             learned.append(np.diff(sums) + np.diff(known[1][first]))
             offsets = np.r_[0, np.cumsum(~frequent)][first].astype(np.int32)
             rare += pa.ListArray.from_arrays(offsets, hashes[~frequent].view(np.int64)).to_pylist()
+        steps = np.r_[0, np.cumsum(vectors.score(*np.concatenate(pairs, 1)))]
+        learned = [np.concatenate([*learned, []]) + np.diff(steps[np.r_[0, np.cumsum(np.concatenate([*lengths, []]))].astype(int)])]
         columns = [pa.array(np.concatenate([*c, []]), k) for c, k in ((plain, pa.float64()), (learned, pa.float64()))]
         columns = [pa.array(np.concatenate([*words, []]).astype(np.int64)), *columns, pa.array(rare, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, names=["words", "plain", "learned", "rare"])

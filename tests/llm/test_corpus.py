@@ -272,6 +272,22 @@ def test_word_vectors_keep_probabilities_normalised(spark):
         assert (10.0**log).sum() + rest.sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_words_that_share_a_class_keep_probabilities_normalised(spark):
+    rng, n = random.Random(6), language_model.OWN_CLASS + 400
+    rows = [(" ".join(f"w{(k * step) % n}" for k in rng.sample(range(n), n)),) for step in (1, 3, 9) for _ in range(20)]
+    texts = spark.createDataFrame(rows, "text string")
+    words = language_model.learn_vocabulary(language_model.count_words(texts), len(rows))
+    model = language_model.train(language_model.count_pairs(texts, words), steps=20)
+    vectors = language_model.learn_vectors(texts, words, model)
+    assert words.own == n and np.diff(vectors.begins).max() > 10
+    others = np.setdiff1d(np.arange(language_model.CLASSES), words.classes)
+    for k in range(0, n, 100):
+        own, none = np.full(n, words.vectors[k]), np.array([words.own])
+        log = words.log_share + model[words.classes[k], words.classes] + vectors.score(own, words.vectors)
+        rest = 10.0 ** (model[words.classes[k], others] + vectors.score(own[:1], none))
+        assert (10.0**log).sum() + rest.sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_shards_differ_by_one_row_and_few_rows_move(spark, docs):
     rows = spark.range(5000)
     found = sharding.assign_shards(rows, "id", 7).toPandas()
