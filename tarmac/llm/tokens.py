@@ -21,6 +21,8 @@ KEPT_PIECES = 3_000_000
 IDLE = 15.0
 #: Pieces encoded in one call; what the tokenizer returns takes far more memory than the ids.
 AT_ONCE = 2000
+#: Pieces joined to one text, which takes less time than one by one.
+JOINED = 100
 #: First bytes of the blanks that take three bytes; those of two begin with C2.
 WIDE_BLANKS = byte_class(b"\xe1\xe2\xe3")
 
@@ -50,6 +52,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.after_blank = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.after_blank[[k for token, k in vocabulary.items() if token.startswith("Ġ")]] = True
+        probe = self.tokenizer.encode(" a b", add_special_tokens=False).ids
+        self.joins = self.after_blank[probe].tolist() == [True, True]
         self.keys = np.zeros(0, np.uint64)
         self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -78,27 +85,56 @@ class Encoder:
         new = np.ones(len(keys), bool)
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
-        raw = data.tobytes()
-        spans = list(zip(starts[new].tolist(), ends[new].tolist(), strict=True))
-        fresh = array("I")
-        sizes = []
-        for k in range(0, len(spans), AT_ONCE):
-            pieces = [raw[a:b].decode() for a, b in spans[k : k + AT_ONCE]]
-            for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-                fresh.extend(own := one.ids)
-                sizes.append(len(own))
-        more = np.array(sizes, np.int64)
+        more, fresh = self._encode(data, starts[new], ends[new])
         table = (
             np.insert(self.keys, at[new], keys[new]),
             np.insert(self.begins, at[new], len(self.ids) + np.cumsum(more) - more),
             np.insert(self.counts, at[new], more),
-            np.append(self.ids, np.frombuffer(fresh, np.uint32) if sizes and len(fresh) else self.ids[:0]),
+            np.append(self.ids, fresh),
         )
         if len(table[0]) <= KEPT_PIECES:
             self.keys, self.begins, self.counts, self.ids = table
         at = np.searchsorted(table[0], keys)
         return table[1][at], table[2][at], table[3]
 
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the ids of all.
+
+        Where tokens show that a blank comes before them, pieces whose only
+        blank is their first byte are encoded joined.  If as many ids begin with
+        a blank as there are pieces, each of these begins a piece.
+        """
+        raw, blanks = data.tobytes(), np.append(0, np.cumsum(data == 32))
+        single = (data[starts] == 32) & (blanks[ends] - blanks[starts] == 1) & self.joins
+        single &= (data[ends - 1] > 32) & (data[ends - 2] != 0xC2) & ~WIDE_BLANKS[data[ends - 3]]
+        order = np.argsort(~single, kind="stable")
+        pieces = [raw[a:b].decode() for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
+        fresh, sizes, joined = array("I"), [], int(single.sum())
+        for k in range(0, joined, AT_ONCE):
+            groups = [pieces[j : min(j + JOINED, joined)] for j in range(k, min(k + AT_ONCE, joined), JOINED)]
+            for group, ids in zip(groups, self._ids(["".join(g) for g in groups]), strict=True):
+                begins = np.flatnonzero(self.after_blank[ids])
+                if len(begins) == len(group) and begins[0] == 0:
+                    sizes += np.diff(begins, append=len(ids)).tolist()
+                    fresh.extend(ids)
+                else:
+                    self._add(group, fresh, sizes)
+        for k in range(joined, len(pieces), AT_ONCE):
+            self._add(pieces[k : k + AT_ONCE], fresh, sizes)
+        ids = np.array(fresh, np.uint32)
+        counts, begins = np.zeros((2, len(pieces)), np.int64)
+        counts[order] = sizes
+        begins[order] = np.cumsum(counts[order]) - counts[order]
+        return counts, ids[np.arange(len(ids)) + np.repeat(begins - np.cumsum(counts) + counts, counts)]
+
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        return (one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _add(self, pieces: list[str], fresh: array, sizes: list[int]) -> None:
+        for ids in self._ids(pieces):
+            fresh.extend(ids)
+            sizes.append(len(ids))
+
 
 def _piece_starts(part: Slice) -> np.ndarray:
     """Where each text begins, and each single blank between characters that are surely none."""

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from tarmac.llm import (
     warc,
 )
 from tarmac.llm.components import connected_components
-from tarmac.llm.tokens import tokenizer_path
+from tarmac.llm.tokens import Encoder, tokenizer_path
 
 WORDS = "alpha Beta gamma delta é ñu zeta eta theta iota kappa lambda mu nu xi pi rho sigma tau phi".split()
 SCHEMA = "doc_id long, text string, source string, _rank int"
@@ -288,6 +289,22 @@ def test_words_that_share_a_class_keep_probabilities_normalised(spark):
         assert (10.0**log).sum() + rest.sum() == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_joined_pieces_have_the_ids_of_whole_texts(name):
+    """Texts invented for the test, with blanks of all kinds, special strings and marks at any place."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(8)
+    bits = [" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u0120", "\u0120a", "'s", "<|endoftext|>", "é", "\u0301"]
+    bits += ["word", "Other", "12", "...", "漢", "🙂", *WORDS]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(3000)]
+    with open(tokenizer_path(name), encoding="utf-8") as file:
+        definition = file.read()
+    own, whole = Encoder(definition), Tokenizer.from_str(definition)
+    for text, ids in zip(texts, own(pa.array(texts)), strict=True):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shards_differ_by_one_row_and_few_rows_move(spark, docs):
     rows = spark.range(5000)
     found = sharding.assign_shards(rows, "id", 7).toPandas()
