@@ -1,13 +1,17 @@
 """Find and remove passages of benchmark items in training texts.
 
-The words of all items go into one suffix automaton.  The words of each text
-are streamed through it, which gives at every word the length of the longest
-match that ends there; a match of a whole window marks its words.
+The words of a block of items go into one suffix automaton, which each Python
+worker builds for itself.  The words of each text are streamed through it, which
+gives at every word the length of the longest match that ends there; a match of
+a whole window marks its words.  Each further block of items is one more pass
+over the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,8 @@ from tarmac.llm.batches import limit_batches
 from tarmac.llm.text import NOT_ALPHANUMERIC, slices, span_hashes, split_words
 
 WINDOW = 10
-#: Words of items in one automaton; more items are searched for in further passes.
-AUTOMATON_WORDS = 2_000_000
+#: Bytes of item texts in one automaton; more items are searched for in further passes.
+BLOCK_BYTES = 1_000_000
 FOUND = "struct<n_words:long,spans:array<int>,items:array<string>>"
 
 
@@ -117,8 +121,22 @@ class Automaton:
                     up = link[up]
 
 
-def _searcher(automaton: Automaton):
+_built: dict[str, Automaton] = {}
+
+
+def _automaton(key: str, items: list[tuple[str | None, bytes]], window: int) -> Automaton:
+    """The automaton over ``items``; a worker keeps the last one for its next batches and tasks."""
+    if key not in _built:
+        _built.clear()
+        _built[key] = Automaton([(name, np.frombuffer(words, np.uint64)) for name, words in items], window)
+    return _built[key]
+
+
+def _searcher(items_of_block: list[tuple[str | None, bytes]], window: int) -> Callable[[Column, Column], Column]:
+    key = uuid4().hex
+
     def search(text: pa.Array, before: pa.Array) -> pa.Array:
+        automaton = _automaton(key, items_of_block, window)
         counts, spans, items = [], [], []
         for part in slices(text):
             words = split_words(part, NOT_ALPHANUMERIC)
@@ -145,8 +163,8 @@ def _searcher(automaton: Automaton):
                     own = np.flatnonzero(np.diff(np.r_[False, hit[lo:hi], False])).tolist()
                 spans.append(own)
                 items.append([i for i in found.get(k, ()) if i is not None])
-        for k, old in enumerate(before.to_pylist()):
-            if old and old["spans"]:
+        for k, earlier in enumerate(before.to_pylist()):
+            for old in earlier or ():
                 spans[k] = _union(spans[k], old["spans"])
                 items[k] = sorted({*items[k], *old["items"]})
         return pa.StructArray.from_arrays(
@@ -158,7 +176,7 @@ def _searcher(automaton: Automaton):
             names=["n_words", "spans", "items"],
         )
 
-    return search
+    return F.arrow_udf(search, FOUND).asNondeterministic()
 
 
 def _union(a: list[int], b: list[int]) -> list[int]:
@@ -171,19 +189,26 @@ def _union(a: list[int], b: list[int]) -> list[int]:
     return merged
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, limit: int) -> Iterator[Automaton]:
-    """Automata over all items, each of about ``limit`` words."""
-    items, size = [], 0
-    for name, words in benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        part = next(slices(pa.array([words], pa.string())))
-        spans = split_words(part, NOT_ALPHANUMERIC)
-        items.append((name, span_hashes(part.data, spans.starts, spans.ends, fold=True)))
-        size += len(spans.starts)
-        if size >= limit:
-            yield Automaton(items, window)
-            items, size = [], 0
-    if items or not size:
-        yield Automaton(items, window)
+def _hash_words(texts: pa.Array) -> pa.Array:
+    hashes = []
+    for part in slices(texts):
+        words = split_words(part, NOT_ALPHANUMERIC)
+        own = span_hashes(part.data, words.starts, words.ends, fold=True)
+        hashes += [own[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+    return pa.array(hashes, pa.binary())
+
+
+def _blocks(benchmark: DataFrame, item_id: str, text: str, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """Items as (id, hashes of their words), in blocks of about ``limit`` bytes of text."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
+    items = items.where(F.octet_length("text") > 0).distinct()
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    count = size // limit + 1
+    words = F.arrow_udf(_hash_words, "binary")("text")
+    for block in range(count):
+        # One block at a time passes through the driver, so its size does not follow the benchmark's.
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block)
+        yield [(name, bytes(hashes)) for name, hashes in own.select("item", words).collect()]
 
 
 def find_items(
@@ -193,20 +218,37 @@ def find_items(
     item_id: str = "item_id",
     item_text: str = "text",
     window: int = WINDOW,
-    limit: int = AUTOMATON_WORDS,
-) -> Column:
-    """A column for ``docs``: struct of ``n_words``, ``spans`` of matched words (start, end, ...) and ``items``.
-
-    An item matches where ``window`` of its words follow each other in the
-    text, or all of them if it has fewer.  Null texts have no words, and items
-    without words match nothing.  An item without an id marks words but is not
-    listed; items that share an id count once.
+    limit: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``row``, a struct of all columns of ``docs``, and ``found``: ``n_words``, ``spans`` and ``items``.
+
+    ``spans`` are the matched words (start, end, ...).  An item matches where
+    ``window`` of its words follow each other in the text, or all of them if it
+    has fewer.  Null texts have no words, and items without words match nothing.
+    An item without an id marks words but is not listed; items that share an id
+    count once.  ``docs`` are read once for each ``limit`` bytes of items.
     """
     limit_batches(docs.sparkSession)
-    found = F.lit(None).cast(FOUND)
-    for automaton in _blocks(benchmark, item_id, item_text, window, limit):
-        found = F.arrow_udf(_searcher(automaton), FOUND).asNondeterministic()(docs[text], found)
-    return found
+    blocks = _blocks(benchmark, item_id, item_text, limit)
+    search = _searcher(next(blocks), window)
+    nothing = F.lit(None).cast(f"array<{FOUND}>")
+    # A row travels as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"))
+    # Equal texts have equal matches, so further passes keep them by text and need no id.
+    digest = F.sha2(F.col("row")[text], 256).alias("digest")
+    passes = [
+        rows.select(digest, _searcher(block, window)(F.col("row")[text], nothing).alias("found"))
+        .where(F.size("found.spans") > 0)
+        .groupBy("digest")
+        .agg(F.first("found").alias("found"))
+        .checkpoint()
+        for block in blocks
+    ]
+    if not passes:
+        return rows.select("row", search(F.col("row")[text], nothing).alias("found"))
+    earlier = reduce(DataFrame.unionByName, passes).groupBy("digest").agg(F.collect_list("found").alias("earlier"))
+    joined = rows.withColumn("digest", digest).join(earlier, "digest", "left")
+    return joined.select("row", search(F.col("row")[text], F.col("earlier")).alias("found"))
 
 
 def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
@@ -224,20 +266,21 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def remove_items(docs: DataFrame, found: Column, text: str = "text", coverage: float = 0.5) -> DataFrame:
-    """``docs`` without matched passages; a text of which more than ``coverage`` is matched goes as a whole.
+def remove_items(found: DataFrame, text: str = "text", coverage: float = 0.5) -> DataFrame:
+    """The documents of ``find_items`` without matched passages.
 
-    Null texts have nothing to match and stay, as do all other columns, whatever their names.
+    A text of which more than ``coverage`` is matched goes as a whole.  Null
+    texts have nothing to match and stay, as do all other columns, whatever
+    their names.
     """
     cut = F.arrow_udf(_without, "string").asNondeterministic()
-    # A row travels as one value, so that its columns may have any names.
-    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
     hit = F.aggregate(
         F.sequence(F.lit(0), F.size("found.spans") - 2, F.lit(2)),
         F.lit(0),
         lambda total, k: total + F.get("found.spans", k + 1) - F.get("found.spans", k),
     )
     covered = F.when(F.size("found.spans") > 0, hit).otherwise(0)
-    kept = rows.where(covered <= coverage * F.coalesce("found.n_words", F.lit(0)))
+    kept = found.where(covered <= coverage * F.coalesce("found.n_words", F.lit(0)))
     row = F.col("row")
-    return kept.select(*((cut(row[c], F.col("found.spans")) if c == text else row[c]).alias(c) for c in docs.columns))
+    names = found.schema["row"].dataType.names
+    return kept.select(*((cut(row[c], F.col("found.spans")) if c == text else row[c]).alias(c) for c in names))

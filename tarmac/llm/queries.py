@@ -93,16 +93,16 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document repeats, and how many of its words they cover."""
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = contamination.find_items(docs, _table(spark, folder, "benchmark"))
-    ends = F.transform("f.spans", lambda x, k: F.when(k % 2 == 1, x).otherwise(-x))
+    ends = F.transform("found.spans", lambda x, k: F.when(k % 2 == 1, x).otherwise(-x))
     hit = F.aggregate(ends, F.lit(0).cast("long"), lambda total, x: total + x)
-    return docs.select("doc_id", found.alias("f")).select(
-        "doc_id",
-        F.col("f.n_words").alias("n_words"),
+    return found.select(
+        "row.doc_id",
+        "found.n_words",
         hit.alias("n_hit"),
-        F.size("f.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort("f.items"), ","), 256).alias("items_sha256"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("found.items"), ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
 

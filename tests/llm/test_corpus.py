@@ -198,7 +198,7 @@ def test_documents_count_for_themselves_weighed_by_their_host(spark):
     assert {r.doc_id for r in kept.collect()} == expected
 
 
-@pytest.mark.parametrize("limit", [50, 10_000])
+@pytest.mark.parametrize("limit", [400, 100_000])
 def test_benchmark_items_are_found_and_removed(spark, docs, none, texts, limit):
     rows = [(k, " ".join(texts[k].split(" ")[3:25])) for k in range(12)] + [(20, "alpha BETA"), (21, ""), (22, None)]
     items = spark.createDataFrame(rows, "item_id long, text string")
@@ -208,7 +208,7 @@ def test_benchmark_items_are_found_and_removed(spark, docs, none, texts, limit):
         for i in range(max(1, len(w) - 9) if w else 0):
             windows.setdefault(tuple(w[i : i + 10]), set()).add(str(name))
     found = contamination.find_items(docs, items, limit=limit)
-    for r in docs.select("doc_id", found.alias("f")).collect():
+    for r in found.select("row.doc_id", F.col("found").alias("f")).collect():
         w, covered, names = re.findall(pattern, _fold(texts[r.doc_id])), set(), set()
         for n in {len(x) for x in windows}:
             for i in range(len(w) - n + 1):
@@ -217,9 +217,9 @@ def test_benchmark_items_are_found_and_removed(spark, docs, none, texts, limit):
                     names |= windows[tuple(w[i : i + n])]
         assert sum(r.f.spans[1::2]) - sum(r.f.spans[::2]) == len(covered)
         assert (r.f.n_words, set(r.f["items"])) == (len(w), names)
-    clean = contamination.remove_items(docs, found)
+    clean = contamination.remove_items(found)
     assert clean.columns == docs.columns
-    assert contamination.remove_items(none, contamination.find_items(none, items)).isEmpty()
+    assert contamination.remove_items(contamination.find_items(none, items)).isEmpty()
 
 
 def test_scores_of_texts(docs, none, texts):
@@ -348,7 +348,7 @@ def test_filters_keep_columns_of_any_name_and_type(spark):
     benchmark = spark.createDataFrame([("i", " ".join(f"word{k}" for k in range(12)))], "item_id string, text string")
     passed = quality.keep_good_documents(docs)
     assert passed.columns == docs.columns and sorted(r.doc_id for r in passed.collect()) == [0, 1, 2]
-    cut = contamination.remove_items(docs, contamination.find_items(docs, benchmark)).collect()
+    cut = contamination.remove_items(contamination.find_items(docs, benchmark)).collect()
     assert {r.doc_id for r in cut} == {0, 1, 2, 3} and all(r._found == r._hit == "x" for r in cut)
     assert "word11" not in cut[0].text and "word12" in cut[0].text
     left = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
