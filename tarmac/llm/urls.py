@@ -3,7 +3,8 @@
 Rules decide where one fits.  Other addresses get the verdict of a multinomial
 naive Bayes model over the words of host and path, learned from the addresses
 that rules decide.  Hosts run words together, so a unigram model of the words
-on the pages splits them by the likeliest segmentation.
+on the pages splits them by the likeliest segmentation.  The counts of words
+meet the names that contain them in a join, so no task holds the vocabulary.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that the segmentation model knows: the most frequent ones of all pages.
-LEXICON = 50_000
-LONGEST_WORD = 20
+#: The longest label that a host name may have; longer words are not looked for inside names.
+LONGEST_WORD = 63
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,43 +58,73 @@ def count_words(pages: DataFrame, html: str = "html") -> DataFrame:
                     counts.clear()
         yield rows(counts)
 
-    found = pages.select(html).mapInArrow(count, "word string, n long")
-    return found.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Segmenter:
-    """Splits runs of letters into the words whose product of frequencies is largest."""
-
-    def __init__(self, counts: dict[str, int]) -> None:
-        total = sum(counts.values()) + 1
-        self.cost = {word: math.log(total / n) for word, n in counts.items()}
-        self.unknown = [math.log(total) + k * math.log(10) for k in range(LONGEST_WORD + 1)]
-        self.seen: dict[str, list[str]] = {}
-
-    def split(self, letters: str) -> list[str]:
-        best, back = [0.0], [0]
-        for end in range(1, len(letters) + 1):
-            options = [
-                (best[start] + self.cost.get(letters[start:end], self.unknown[end - start]), start)
-                for start in range(max(0, end - LONGEST_WORD), end)
-            ]
-            cost, start = min(options)
-            best.append(cost)
-            back.append(start)
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[back[end] : end])
-            end = back[end]
-        return words[::-1]
-
-    def words(self, text: str) -> list[str]:
-        """The words of all runs of letters, and other runs of letters and digits as they are."""
-        if text not in self.seen:
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            runs = re.findall(r"[a-z]+|[^\W_a-z]+", text.lower())
-            self.seen[text] = [w for run in runs for w in (self.split(run) if "a" <= run[0] <= "z" else [run])]
-        return self.seen[text]
+    return pages.select(html).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def split_letters(letters: str, counts: dict[str, int], total: int) -> list[str]:
+    """``letters`` as the words whose product of frequencies is largest.
+
+    ``counts`` has the words inside ``letters`` that occur among ``total`` words.
+    An unknown word counts as rarer by a factor of ten for each of its letters.
+    """
+    cost = {word: math.log((total + 1) / n) for word, n in counts.items()}
+    unknown = [math.log(total + 1) + k * math.log(10) for k in range(LONGEST_WORD + 1)]
+    best, back = [0.0], [0]
+    for end in range(1, len(letters) + 1):
+        options = [
+            (best[start] + cost.get(letters[start:end], unknown[end - start]), start)
+            for start in range(max(0, end - LONGEST_WORD), end)
+        ]
+        least, start = min(options)
+        best.append(least)
+        back.append(start)
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[back[end] : end])
+        end = back[end]
+    return words[::-1]
+
+
+def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``name`` and its ``words`` for distinct runs of letters a-z, by all ``counts`` of ``word`` and ``n``."""
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    size = F.length("name")
+    inside = F.transform(
+        F.sequence(F.lit(1), size),
+        lambda at: F.transform(
+            F.sequence(F.lit(1), F.least(size - at + 1, F.lit(LONGEST_WORD))),
+            lambda length: F.substring(F.col("name"), at, length),
+        ),
+    )
+    known = (
+        names.select("name", F.explode(F.array_distinct(F.flatten(inside))).alias("word"))
+        .join(counts, "word")
+        .groupBy("name")
+        .agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("counts"))
+    )
+
+    def split(name: pa.Array, known: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(name.to_pylist(), known.to_pylist(), counts.to_pylist(), strict=True)
+        return pa.array(
+            [split_letters(n, dict(zip(k or (), c or (), strict=True)), total) for n, k, c in rows], pa.list_(pa.string())
+        )
+
+    words = F.arrow_udf(split, "array<string>")("name", "known", "counts")
+    return names.join(known, "name", "left").select("name", words.alias("words"))
+
+
+def split_addresses(addresses: DataFrame, counts: DataFrame) -> DataFrame:
+    """``addresses`` with a row for each ``token`` of ``host`` and ``path``; those without letters or digits have none."""
+
+    def runs(part: str) -> Column:
+        found = F.regexp_extract_all(F.lower(part), F.lit(r"(?U)[a-z]+|[^\W_a-z]+"), F.lit(0))
+        return F.transform(found, lambda run: F.struct(F.lit(part).alias("part"), run.alias("name")))
+
+    each = addresses.select("*", F.inline(F.concat(runs("host"), runs("path"))))
+    names = each.where(F.col("name").rlike("^[a-z]")).select("name").distinct()
+    words = F.explode(F.coalesce("words", F.array("name")))
+    split = each.join(segment_names(names, counts), "name", "left").select(*addresses.columns, "part", words.alias("word"))
+    return split.select(*addresses.columns, F.concat_ws(" ", "part", "word").alias("token"))
 
 
 def judge_urls(
@@ -113,28 +143,13 @@ def judge_urls(
     """
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
-    top = count_words(pages, html).orderBy(F.desc("n"), "word").limit(LEXICON).toLocalIterator()
-    segmenter = Segmenter({row["word"]: row["n"] for row in top})
-
-    def split(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        pairs = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
-        return pa.array(
-            [
-                [f"host {w}" for label in h.split(".") for w in segmenter.words(label)]
-                + [f"path {w}" for step in p.split("/") for w in segmenter.words(step)]
-                for h, p in pairs
-            ],
-            pa.list_(pa.string()),
-        )
-
     verdicts = F.lit(None).cast("string")
     rule = matching_rule(F.col("host"), F.col("path"), list(rules))
     for name, verdict in rules.items():
         verdicts = F.when(F.col("rule") == name, verdict).otherwise(verdicts)
-    addresses = parts.select("host", "path").distinct()
-    tokens = F.arrow_udf(split, "array<string>").asNondeterministic()(F.col("host"), F.col("path"))
-    known = addresses.withColumn("rule", rule).withColumn("given", verdicts).withColumn("tokens", tokens).checkpoint()
-    each = known.select("host", "path", "given", F.explode("tokens").alias("token"))
+    addresses = parts.select("host", "path").distinct().withColumn("rule", rule).withColumn("given", verdicts)
+    addresses = addresses.select("host", "path", "given").checkpoint()
+    each = split_addresses(addresses, count_words(pages, html).checkpoint()).checkpoint()
     blocked = F.col("given") == "block"
     counts = (
         each.where(F.col("given").isNotNull())
@@ -147,7 +162,7 @@ def judge_urls(
         F.coalesce(F.sum("allow"), F.lit(0)).alias("allow"),
         F.count("*").alias("words"),
     ).first()
-    prior = known.agg(F.count_if(blocked).alias("block"), F.count_if(F.col("given") == "allow").alias("allow")).first()
+    prior = addresses.agg(F.count_if(blocked).alias("block"), F.count_if(F.col("given") == "allow").alias("allow")).first()
     odds = counts.select(
         "token",
         (

@@ -357,4 +357,34 @@ def test_filters_keep_columns_of_any_name_and_type(spark):
 
 
 def test_joined_words_are_split():
-    assert urls.Segmenter({"spam": 5, "farm": 5, "a": 1}).words("SpamFarm-2") == ["spam", "farm", "2"]
+    assert urls.split_letters("spamfarm", {"spam": 5, "farm": 5, "a": 1}, 11) == ["spam", "farm"]
+
+
+def test_names_are_split_as_by_all_words_at_once(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(60)] + ["b" * 64]
+    pages = [(k, f"http://{''.join(rng.choices(words, k=3))}.org/{rng.choice(words)}_7/{'x' * 90}") for k in range(50)]
+    html = " ".join(rng.choices(words, k=500))
+    rows = [(k, url, html if k % 2 else None) for k, url in pages] + [(50, None, ""), (51, "://", "<p></p>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    counts = Counter((html + " ") .split() * 25)
+    assert {r.word: r.n for r in urls.count_words(table).collect()} == counts
+    host, path = urls.host_and_path(F.col("url"))
+    addresses = table.select("page_id", host.alias("host"), path.alias("path"))
+    found = {k: Counter() for k in range(52)}
+    for r in urls.split_addresses(addresses, urls.count_words(table)).collect():
+        found[r.page_id][r.token] += 1
+
+    def cost(parts):
+        n = sum(counts.values()) + 1
+        return sum(math.log(n / counts[w]) if w in counts else math.log(n) + len(w) * math.log(10) for w in parts)
+
+    for page, url in pages:
+        name = url[7 : url.index(".org")]
+        own = [w.removeprefix("host ") for w in found[page].elements() if w.startswith("host ") and w != "host org"]
+        if len(name) <= 14:
+            cuts = itertools.product((False, True), repeat=len(name) - 1)
+            ways = ("".join(c + " " * cut for c, cut in zip(name, (*way, False), strict=True)).split() for way in cuts)
+            assert math.isclose(cost(own), min(map(cost, ways)))
+        assert sorted("".join(own)) == sorted(name) and found[page]["path 7"] == 1
+    assert not found[50] and not found[51]
