@@ -37,8 +37,8 @@ def cut_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document in training sequences."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Training sequences of token ids, with the documents that each is made of."""
+    return packing.build_sequences(packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -4,26 +4,33 @@ Only lengths matter for packing, so it is planned on the number of pieces of
 each length, which is a small table at any scale.  Each kind of sequence is
 filled greedily with the longest pieces that fit; then its smallest piece
 gives way to the two waiting pieces that fill the gap more tightly.  The plan
-is then carried out by joins.
+is then carried out by joins, and the sequences are put together from the ids.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.llm.batches import limit_batches
+from tarmac.llm.paths import shared_folder
 from tarmac.llm.tokens import encoder, share_tokenizer
 
 SEQUENCE = 2048
 END = 0
-#: Pieces of one length are numbered in so many parts.
-PARTS = 32
+#: Ids passed on to Spark at once.
+IDS_AT_ONCE = 1 << 19
+#: Bytes that a task holds back of the file it writes.
+ROW_GROUP = 16 << 20
+PIECE = "piece int, start long, length long, ids_crc32 long, ids array<int>, _part int, _rank long"
 
 
 def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[list[int], int]]:
@@ -57,46 +64,49 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[l
     return plan
 
 
-def _places(counts: dict[tuple[int, int], int], size: int) -> list[tuple[int, int, int, int, int, int]]:
-    """(length, part, first rank, end rank, sequence of the first, offset) for the pieces of each length and part."""
-    total: Counter[int] = Counter()
-    for (length, _), n in counts.items():
-        total[length] += n
-    wanted: dict[int, list[tuple[int, int, int]]] = {}
-    sequence = 0
-    for pieces, times in plan_sequences(total, size):
+def _places(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
+    """(length, first rank, end rank, sequence of the first, offset) for the pieces of each length."""
+    rows, sequence = [], 0
+    ranks: Counter[int] = Counter()
+    for pieces, times in plan_sequences(counts, size):
         offset = 0
         for length in pieces:
-            wanted.setdefault(length, []).append((times, sequence, offset))
+            rows.append((length, ranks[length], ranks[length] + times, sequence, offset))
+            ranks[length] += times
             offset += length
         sequence += times
-    rows = []
-    for length, places in wanted.items():
-        supply = iter([(part, counts[length, part]) for part in range(PARTS) if (length, part) in counts])
-        part, there = next(supply)
-        rank = 0
-        for times, sequence, offset in places:
-            while times:
-                if rank == there:
-                    (part, there), rank = next(supply), 0
-                n = min(times, there - rank)
-                rows.append((length, part, rank, rank + n, sequence, offset))
-                rank, sequence, times = rank + n, sequence + n, times - n
     return rows
 
 
 def _cutter(definition, size: int, end: int):
-    kind = pa.list_(
-        pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
-    )
-
-    def cut(text: pa.Array) -> pa.Array:
-        rows = []
-        for found in encoder(definition)(text):
-            ids = np.append(found, np.uint32(end)).astype("<u4", copy=False)
-            parts = [ids[k : k + size] for k in range(0, len(ids), size)]
-            rows.append([(k, k * size, len(p), zlib.crc32(p)) for k, p in enumerate(parts)])
-        return pa.array(rows, kind)
+    """Encodes texts and cuts them into pieces, those of one length numbered within their task."""
+
+    def table(keys: pa.Array, texts: list[int], rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        piece, start, length, crc, part, rank = (np.array(c, np.int64) for c in zip(*rows, strict=True))
+        values = pa.array(np.concatenate(ids).view("<i4"))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), values)
+        columns = [keys.take(pa.array(texts)), piece.astype(np.int32), start, length, crc, lists, part.astype(np.int32), rank]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "_part", "_rank"]
+        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            texts, rows, pieces, held = [], [], [], 0
+            for text, found in enumerate(encoder(definition)(batch["text"])):
+                ids = np.append(found, np.uint32(end)).astype("<u4", copy=False)
+                for k, start in enumerate(range(0, len(ids), size)):
+                    one = ids[start : start + size]
+                    texts.append(text)
+                    rows.append((k, start, len(one), zlib.crc32(one), part, seen[len(one)]))
+                    pieces.append(one)
+                    seen[len(one)] += 1
+                    held += len(one)
+                    if held >= IDS_AT_ONCE:
+                        yield table(batch["doc_id"], texts, rows, pieces)
+                        texts, rows, pieces, held = [], [], [], 0
+            if rows:
+                yield table(batch["doc_id"], texts, rows, pieces)
 
     return cut
 
@@ -104,31 +114,31 @@ def _cutter(definition, size: int, end: int):
 def pack_documents(
     docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", size: int = SEQUENCE, end: int = END
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``, ``ids``.
 
     A document's ids are followed by ``end``.  Only documents longer than
     ``size`` are cut.  Null or empty texts are pieces of the end id alone.  Any
     documents of equal length are interchangeable, so ties and repeated rows
-    need no rule.  An empty table gives no sequences.
+    need no rule.  An empty table gives no sequences.  Texts are encoded once;
+    their pieces are kept in the session's shared folder.
     """
     spark = docs.sparkSession
     limit_batches(spark)
-    kind = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
-    cut = F.arrow_udf(_cutter(share_tokenizer(spark, tokenizer), size, end), kind).asNondeterministic()
-    pieces = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.explode(cut(F.col(text))).alias("p"))
-        .select("doc_id", "p.*")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(PARTS)).cast("int"))
-        .checkpoint()
-    )
-    counts = {(r["length"], r["part"]): r["count"] for r in pieces.groupBy("length", "part").count().collect()}
-    places = spark.createDataFrame(
-        _places(counts, size), "_length long, _part int, _first long, _end long, _sequence long, offset long"
-    )
-    order = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = pieces.withColumn("_rank", F.row_number().over(order) - F.lit(1))
-    same = (F.col("length") == F.col("_length")) & (F.col("part") == F.col("_part"))
-    inside = same & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
+    path = shared_folder(spark, "packing")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    columns = StructType([rows.schema["doc_id"], *StructType.fromDDL(PIECE)])
+    cut = rows.mapInArrow(_cutter(share_tokenizer(spark, tokenizer), size, end), columns)
+    cut.write.option("parquet.block.size", ROW_GROUP).parquet(f"{path}/pieces")
+    pieces = spark.read.schema(columns).parquet(f"{path}/pieces")
+    # Ranks count on from task to task.  Written, this small table has a size that the planner knows.
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
+    counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    total = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    places = spark.createDataFrame(_places(total, size), "_length long, _first long, _end long, _sequence long, offset long")
+    ranked = pieces.join(counts, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_rank"))
+    inside = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
     return ranked.join(F.broadcast(places), inside).select(
         "doc_id",
         "piece",
@@ -137,4 +147,16 @@ def pack_documents(
         "ids_crc32",
         (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"),
         "offset",
+        "ids",
+    )
+
+
+def build_sequences(packed: DataFrame) -> DataFrame:
+    """The sequences themselves: ``sequence_id``, all its ``ids``, and its ``pieces`` in order without theirs."""
+    place = ["offset", "doc_id", "piece", "start", "length"]
+    own = F.sort_array(F.collect_list(F.struct(*place, "ids")))
+    return packed.groupBy("sequence_id").agg(own.alias("p")).select(
+        "sequence_id",
+        F.flatten("p.ids").alias("ids"),
+        F.transform("p", lambda x: F.struct(*(x[c].alias(c) for c in place))).alias("pieces"),
     )

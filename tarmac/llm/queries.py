@@ -43,7 +43,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return packed.drop("ids")
 
 
 def write_token_files(spark: SparkSession, folder: str) -> DataFrame:

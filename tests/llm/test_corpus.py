@@ -91,6 +91,19 @@ def test_packing_places_every_piece_once(docs, none, texts):
     assert packing.pack_documents(none, path).isEmpty()
 
 
+def test_sequences_hold_the_ids_of_their_documents(docs, none, texts):
+    path, expected = tokenizer_path("word_bpe_49k.json"), _ids(texts, "word_bpe_49k.json", 0)
+    found = {k: {} for k in texts}
+    for r in packing.build_sequences(packing.pack_documents(docs.repartition(3), path, size=64)).collect():
+        assert len(r.ids) == sum(p.length for p in r.pieces) <= 64
+        for p in r.pieces:
+            found[p.doc_id][p.start] = r.ids[p.offset : p.offset + p.length]
+    assert {k: [i for _, ids in sorted(own.items()) for i in ids] for k, own in found.items()} == {
+        k: ids.tolist() for k, ids in expected.items()
+    }
+    assert packing.build_sequences(packing.pack_documents(none, path)).isEmpty()
+
+
 def test_smallest_piece_gives_way_to_two_that_fit_better():
     assert packing.plan_sequences({6: 1, 3: 1, 2: 2}, 10)[0] == ([6, 2, 2], 1)
 
