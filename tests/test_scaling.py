@@ -36,3 +36,25 @@ def test_connections_are_counted_without_joining_flights(spark, capsys):
     assert {tuple(r) for r in found.collect()} == {(*p, h.total(), len(h), *best[p]) for p, h in expected.items()}
     found.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_arrival_model_computes_each_fact_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def see(row):
+        seen.add(1)
+        return row
+
+    k = F.col("id")
+    facts = spark.range(60).select(
+        F.date_add(F.lit("2024-05-20").cast("date"), k.cast("int")).alias("flight_date"),
+        (k % 7).cast("int").alias("departure_delay"),
+        (k % 7 + k % 2).cast("int").alias("arrival_delay"),
+        (k * 10).cast("int").alias("distance"),
+        F.lit(False).alias("cancelled"),
+        F.lit(False).alias("diverted"),
+        *(F.concat(F.lit(c), (k % 3).cast("string")).alias(n) for c, n in (("X", "airline"), ("O", "origin_airport"), ("D", "destination_airport"))),
+        (k % 24).cast("int").alias("departure_hour"),
+    )
+    row = models.arrival_delay_model(spark.createDataFrame(facts.rdd.map(see), facts.schema)).first()
+    assert (row.n_train, row.n_test, seen.value) == (42, 18, 60) and row.test_rmse < row.baseline_rmse
