@@ -58,3 +58,14 @@ def test_arrival_model_computes_each_fact_once(spark):
     )
     row = models.arrival_delay_model(spark.createDataFrame(facts.rdd.map(see), facts.schema)).first()
     assert (row.n_train, row.n_test, seen.value) == (42, 18, 60) and row.test_rmse < row.baseline_rmse
+
+
+def test_staging_reports_read_what_was_staged(spark, scratch_dir, monkeypatch, capfd):
+    batch = load(spark, {"departure_delay": 30.0}, {"airline": "XB"}, {"departure_hour": 30.0})
+
+    def refuse(*_):
+        raise AssertionError("cleaned lines are held by Spark beside the staging table")
+
+    monkeypatch.setattr(type(batch.raw), "persist", refuse)
+    assert loads.stage_batch(batch, scratch_dir).count() == 2
+    assert "Air XA" in capfd.readouterr().out
