@@ -14,17 +14,18 @@ def current_flight_records(facts: DataFrame, files: DataFrame) -> DataFrame:
     """One fact per flight, from the file delivered last, with ``source_file`` and ``n_reports``.
 
     Files missing from ``files`` count as oldest; at equal times the path that
-    sorts last wins, and within a file the fact that sorts first.  Facts are
-    reduced to one per flight and file before the delivery times are joined.
+    sorts last wins, and within a file the fact that sorts first.  All facts of a
+    flight are brought together once, and both steps work on them there.
     """
-    per_file = facts.groupBy(*FLIGHT_KEY, SOURCE_FILE).agg(
-        F.min(F.struct(*FACT_COLUMNS)).alias("_fact"), F.count("*").alias("_n")
-    )
+    rest = [c for c in FACT_COLUMNS if c not in FLIGHT_KEY]  # what facts of one flight can differ in
     times = files.select(F.col("path").alias(SOURCE_FILE), F.col("modified_at").alias("_at"))
-    latest = per_file.join(times, SOURCE_FILE, "left").groupBy(*FLIGHT_KEY).agg(
+    dealt = facts.select(*FACT_COLUMNS, SOURCE_FILE).join(times, SOURCE_FILE, "left").repartition(*FLIGHT_KEY)
+    per_file = dealt.groupBy(*FLIGHT_KEY, "_at", SOURCE_FILE).agg(F.min(F.struct(*rest)).alias("_fact"), F.count("*").alias("_n"))
+    latest = per_file.groupBy(*FLIGHT_KEY).agg(
         F.max(F.struct("_at", SOURCE_FILE, "_fact")).alias("_last"), F.sum("_n").alias("n_reports")
     )
-    return latest.select("_last._fact.*", f"_last.{SOURCE_FILE}", "n_reports")
+    columns = [F.col(c if c in FLIGHT_KEY else f"_last._fact.{c}") for c in FACT_COLUMNS]
+    return latest.select(*columns, f"_last.{SOURCE_FILE}", "n_reports")
 
 
 def flight_month() -> Column:

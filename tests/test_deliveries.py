@@ -52,6 +52,15 @@ def test_the_file_delivered_last_gives_the_record(spark, files):
     }
 
 
+def test_facts_of_a_flight_are_brought_together_once(spark, files, capsys):
+    varied = {c: F.col("tail_number") for c in ("airline", "origin_airport", "destination_airport")}
+    facts = _facts(spark, [(1, "a", False, "/a/one.csv")]).withColumns(varied)
+    facts = facts.withColumn("flight_date", F.date_add("flight_date", F.col("flight_number")))
+    deliveries.current_flight_records(facts, files).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert sum("Exchange hashpartitioning(" in line and "flight_number" in line for line in plan) == 1
+
+
 def test_late_files_restate_a_month_and_resent_ones_do_not(spark, files):
     rows = [(k, "t", k == 1, "/a/one.csv") for k in range(4)]
     rows += [(9, "t", True, "/b/two.csv"), (1, "t", True, "/resent/one.csv"), (1, "t", True, "/unlisted.csv")]
