@@ -136,8 +136,14 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines_by_file(raw: DataFrame) -> DataFrame:
-    """Per file: lines, distinct lines (all 20 columns, NULLs and NaNs equal) and repeats."""
-    per_line = raw.groupBy(SOURCE_FILE, *RAW_FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    """Per file: lines, distinct lines (all 20 columns, NULLs and NaNs equal) and repeats.
+
+    Lines are told apart by 128 bits of hashes, so whole lines aren't shuffled.  Hashes
+    skip NULLs, so which columns are NULL is hashed too.
+    """
+    missing = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in RAW_FLIGHT_COLUMNS))
+    hashes = F.xxhash64(missing, *RAW_FLIGHT_COLUMNS).alias("_a"), F.xxhash64(*RAW_FLIGHT_COLUMNS[::-1], missing).alias("_b")
+    per_line = raw.select(SOURCE_FILE, *hashes).groupBy(SOURCE_FILE, "_a", "_b").agg(F.count(F.lit(1)).alias("_c"))
     per_file = per_line.groupBy(SOURCE_FILE).agg(
         F.sum("_c").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct")
     )

@@ -69,3 +69,20 @@ def test_staging_reports_read_what_was_staged(spark, scratch_dir, monkeypatch, c
     monkeypatch.setattr(type(batch.raw), "persist", refuse)
     assert loads.stage_batch(batch, scratch_dir).count() == 2
     assert "Air XA" in capfd.readouterr().out
+
+
+def test_repeated_lines_are_found_without_shuffling_whole_lines(spark, capsys):
+    raw = lines(
+        spark,
+        {"tail_number": "x", "cancellation_reason": None},
+        {"tail_number": None, "cancellation_reason": "x"},
+        {"tail_number": None, "cancellation_reason": "x"},
+        {"source_file": "b.csv", "distance": float("nan")},
+        {"source_file": "b.csv", "distance": float("nan")},
+        {"source_file": "b.csv", "distance": None},
+    )
+    found = reports.repeated_lines_by_file(raw)
+    assert {tuple(r) for r in found.collect()} == {("a.csv", 3, 2, 1), ("b.csv", 3, 2, 1)}
+    found.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and not any("tail_number" in line for line in exchanges)
