@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tarmac.plans import connections, loads, models, reports
+from tarmac.sinks.extracts import publish_extracts, read_extracts
 from tests.lines import lines, load
 
 FLIGHT = (
@@ -86,3 +89,17 @@ def test_repeated_lines_are_found_without_shuffling_whole_lines(spark, capsys):
     found.explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert exchanges and not any("tail_number" in line for line in exchanges)
+
+
+def _tasks(paths):
+    """The number of the task that wrote each file."""
+    return [os.path.basename(p).split("-")[1] for p in paths]
+
+
+def test_each_extract_is_written_by_a_task_of_its_own(spark, scratch_dir):
+    rows = spark.range(200).withColumn("k", F.col("id") % 20)
+    publish_extracts(rows, scratch_dir, "of", F.col("k"))
+    tasks = _tasks(glob.glob(f"{scratch_dir}/of=*/part-*"))
+    assert len(tasks) == len(set(tasks)) == 20 and read_extracts(spark, scratch_dir, rows.schema).count() == 200
+    publish_extracts(rows.where("id < 0"), f"{scratch_dir}/none", "of", F.col("k"))
+    assert os.path.isdir(f"{scratch_dir}/none")
