@@ -10,8 +10,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tarmac.plans import connections, loads, models, reports
+from tarmac.plans import connections, corrections, loads, models, reports
 from tarmac.sinks.extracts import publish_extracts, read_extracts
+from tarmac.sinks.warehouse import Warehouse
 from tests.lines import lines, load
 
 FLIGHT = (
@@ -103,3 +104,11 @@ def test_each_extract_is_written_by_a_task_of_its_own(spark, scratch_dir):
     assert len(tasks) == len(set(tasks)) == 20 and read_extracts(spark, scratch_dir, rows.schema).count() == 200
     publish_extracts(rows.where("id < 0"), f"{scratch_dir}/none", "of", F.col("k"))
     assert os.path.isdir(f"{scratch_dir}/none")
+
+
+def test_each_regrouped_file_is_written_by_a_task_of_its_own(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    loads.commit_batch(load(spark, *({"flight_date": f"{y}-{m:02}-01"} for y in (2023, 2024) for m in range(1, 13))), wh, 1)
+    assert corrections.compact_facts(wh).count() == 24
+    tasks = _tasks(wh.read("facts").inputFiles())
+    assert len(tasks) == len(set(tasks)) == 24
