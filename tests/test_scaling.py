@@ -11,7 +11,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tarmac.plans import connections, corrections, loads, models, reports
+from tarmac.plans.backfill import publish_files
 from tarmac.sinks.extracts import publish_extracts, read_extracts
+from tarmac.sinks.locations import OPEN_FILES_CONF
 from tarmac.sinks.warehouse import Warehouse
 from tests.lines import lines, load
 
@@ -112,3 +114,18 @@ def test_each_regrouped_file_is_written_by_a_task_of_its_own(spark, scratch_dir)
     assert corrections.compact_facts(wh).count() == 24
     tasks = _tasks(wh.read("facts").inputFiles())
     assert len(tasks) == len(set(tasks)) == 24
+
+
+def test_batches_are_written_without_sorting_all_rows_first(spark, scratch_dir, monkeypatch):
+    seen, partition = [], type(spark.range(0).write).partitionBy
+
+    def write(writer, *columns):
+        found = partition(writer, *columns)
+        parquet = found.parquet
+        found.parquet = lambda path: (seen.append(int(spark.conf.get(OPEN_FILES_CONF))), parquet(path))
+        return found
+
+    monkeypatch.setattr(type(spark.range(0).write), "partitionBy", write)
+    files = spark.createDataFrame([("a", "a.csv", 1), ("b", "b.csv", 2)], "file_name string, path string, batch_id long")
+    publish_files(load(spark, {}, {"source_file": "b.csv"}), files, Warehouse(spark, scratch_dir))
+    assert seen and min(seen) > 1 and spark.conf.get(OPEN_FILES_CONF) == "0"
