@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import connections, corrections, loads, models, reports
@@ -129,3 +130,23 @@ def test_batches_are_written_without_sorting_all_rows_first(spark, scratch_dir,
     files = spark.createDataFrame([("a", "a.csv", 1), ("b", "b.csv", 2)], "file_name string, path string, batch_id long")
     publish_files(load(spark, {}, {"source_file": "b.csv"}), files, Warehouse(spark, scratch_dir))
     assert seen and min(seen) > 1 and spark.conf.get(OPEN_FILES_CONF) == "0"
+
+
+def test_risk_model_keeps_flights_where_they_are(spark, monkeypatch, capsys):
+    class Planned(Exception):
+        pass
+
+    def fit(_, train):
+        train.explain()
+        raise Planned
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    ld = load(spark, {}, {"airline": "XB"})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.raises(Planned):
+            models.cancellation_risk_model(ld.facts, ld.airports)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out.split("InMemoryTableScan")[0]
