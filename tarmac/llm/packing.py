@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.llm.batches import limit_batches
+from tarmac.llm.batches import give_back_memory, limit_batches
 from tarmac.llm.paths import shared_folder
 from tarmac.llm.tokens import encoder, share_tokenizer
 
@@ -107,6 +107,7 @@ def _cutter(definition, size: int, end: int):
                         texts, rows, pieces, held = [], [], [], 0
             if rows:
                 yield table(batch["doc_id"], texts, rows, pieces)
+            give_back_memory()
 
     return cut
 

@@ -16,7 +16,7 @@ from tarmac.llm.batches import give_back_memory
 from tarmac.llm.text import SLICE_BYTES, Slice, byte_class, slices, span_hashes
 
 #: Distinct pieces whose ids a worker keeps.  Frequent ones come early, so later ones are not kept.
-KEPT_PIECES = 3_000_000
+KEPT_PIECES = 1_000_000
 #: Seconds after which a worker without work for it drops its encoder.
 IDLE = 15.0
 #: Pieces encoded in one call; what the tokenizer returns takes far more memory than the ids.
@@ -58,7 +58,7 @@ class Encoder:
         probe = self.tokenizer.encode(" a b", add_special_tokens=False).ids
         self.joins = self.after_blank[probe].tolist() == [True, True]
         self.keys = np.zeros(0, np.uint64)
-        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.begins, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -86,16 +86,16 @@ class Encoder:
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
         more, fresh = self._encode(data, starts[new], ends[new])
-        table = (
-            np.insert(self.keys, at[new], keys[new]),
-            np.insert(self.begins, at[new], len(self.ids) + np.cumsum(more) - more),
-            np.insert(self.counts, at[new], more),
-            np.append(self.ids, fresh),
-        )
-        if len(table[0]) <= KEPT_PIECES:
-            self.keys, self.begins, self.counts, self.ids = table
-        at = np.searchsorted(table[0], keys)
-        return table[1][at], table[2][at], table[3]
+        begins, counts = np.zeros((2, len(keys)), np.int64)
+        begins[~new], counts[~new] = self.begins[at[~new]], self.counts[at[~new]]
+        begins[new], counts[new] = len(self.ids) + np.cumsum(more) - more, more
+        ids = np.append(self.ids, fresh)
+        if len(self.keys) + len(more) <= KEPT_PIECES:
+            self.keys = np.insert(self.keys, at[new], keys[new])
+            self.begins = np.insert(self.begins, at[new], begins[new])
+            self.counts = np.insert(self.counts, at[new], more)
+            self.ids = ids
+        return begins, counts, ids
 
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each piece has, and the ids of all.
