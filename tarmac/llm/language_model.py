@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import give_back_memory, limit_batches
 from tarmac.llm.text import BLANKS, slices, span_hashes, split_words
 
 #: Words with a class of their own, and words whose counts every worker holds.
@@ -389,13 +390,13 @@ def _scorer(vocabulary: Vocabulary, model: np.ndarray, vectors: WordVectors):
     end_count = np.log10(vocabulary.texts + 0.5)
 
     def score(text: pa.Array) -> pa.Array:
-        words, plain, learned, rare = [], [], [], []
-        pairs, lengths = [np.zeros((2, 0), np.int64)], []
+        words, plain, learned, rare = [], [], [], [pa.array([], pa.list_(pa.int64()))]
+        pairs, lengths = [np.zeros((2, 0), np.int32)], []
         for _, hashes, first in _hashed(text):
             at, frequent = vocabulary.find(hashes)
             now = _with_ends(vocabulary.word_classes(at, frequent), first, END)
             own = _with_ends(vocabulary.word_vectors(at, frequent), first, vocabulary.own)
-            pairs.append(np.stack([np.r_[vocabulary.own, own[:-1]], own]))
+            pairs.append(np.stack([np.r_[vocabulary.own, own[:-1]], own]).astype(np.int32))
             ends = first[1:] + np.arange(1, len(first))
             lengths.append(np.diff(ends, prepend=0))
             sums = np.r_[0, np.cumsum(model[np.r_[END, now[:-1]], now], dtype=float)][np.r_[0, ends]]
@@ -407,11 +408,12 @@ def _scorer(vocabulary: Vocabulary, model: np.ndarray, vectors: WordVectors):
             plain.append(np.diff(known[0][first]) + end_count)
             learned.append(np.diff(sums) + np.diff(known[1][first]))
             offsets = np.r_[0, np.cumsum(~frequent)][first].astype(np.int32)
-            rare += pa.ListArray.from_arrays(offsets, hashes[~frequent].view(np.int64)).to_pylist()
+            rare.append(pa.ListArray.from_arrays(offsets, hashes[~frequent].view(np.int64)))
         steps = np.r_[0, np.cumsum(vectors.score(*np.concatenate(pairs, 1)))]
         learned = [np.concatenate([*learned, []]) + np.diff(steps[np.r_[0, np.cumsum(np.concatenate([*lengths, []]))].astype(int)])]
         columns = [pa.array(np.concatenate([*c, []]), k) for c, k in ((plain, pa.float64()), (learned, pa.float64()))]
-        columns = [pa.array(np.concatenate([*words, []]).astype(np.int64)), *columns, pa.array(rare, pa.list_(pa.int64()))]
+        columns = [pa.array(np.concatenate([*words, []]).astype(np.int64)), *columns, pa.concat_arrays(rare)]
+        give_back_memory()
         return pa.StructArray.from_arrays(columns, names=["words", "plain", "learned", "rare"])
 
     return score
@@ -426,6 +428,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     compared with A-Z folded.  Null and empty texts are an end alone.  Without
     training texts every word is unknown.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     training = rows.where(~F.col("held_out")).select("text")
     counts = count_words(training).checkpoint()

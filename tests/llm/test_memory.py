@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm import tokens
+from tarmac.llm import language_model, tokens
+from tarmac.llm.batches import BATCH_BYTES, SETTING
 
 
 def test_encoder_keeps_little_for_all_words_it_may_hold(monkeypatch):
@@ -21,3 +23,18 @@ def test_encoder_keeps_little_for_all_words_it_may_hold(monkeypatch):
     for text in texts * 2:
         assert next(own(pa.array([text]))).tolist() == whole.encode(text, add_special_tokens=False).ids
     assert 0 < len(own.keys) <= 400
+
+
+def test_language_model_takes_texts_in_small_batches(spark, monkeypatch):
+    class Begun(Exception):
+        pass
+
+    def begin(_):
+        raise Begun
+
+    monkeypatch.setattr(language_model, "count_words", begin)
+    docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, out boolean")
+    spark.conf.unset(SETTING)
+    with pytest.raises(Begun):
+        language_model.score_texts(docs, docs.out)
+    assert int(spark.conf.get(SETTING)) == BATCH_BYTES
