@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import limit_batches
+from tarmac.llm.batches import limit_batches, tidy
 from tarmac.llm.text import NOT_ALPHANUMERIC, slices, span_hashes, split_words
 
 WINDOW = 10
@@ -176,7 +176,7 @@ def _searcher(items_of_block: list[tuple[str | None, bytes]], window: int) -> Ca
             names=["n_words", "spans", "items"],
         )
 
-    return F.arrow_udf(search, FOUND).asNondeterministic()
+    return F.arrow_udf(lambda text, before: tidy(search, text, before), FOUND).asNondeterministic()
 
 
 def _union(a: list[int], b: list[int]) -> list[int]:

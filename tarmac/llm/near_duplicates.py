@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import limit_batches
+from tarmac.llm.batches import limit_batches, tidy, tidy_batches
 from tarmac.llm.components import connected_components
 from tarmac.llm.text import mix, shingle_sets, slices
 
@@ -105,14 +105,16 @@ def _sign(buckets: int, similarity: int):
         def runs() -> pa.RecordBatch:
             keys = np.concatenate(held)
             docs = np.repeat([d for d, _ in owners], [n for _, n in owners])
+            held.clear()
+            owners.clear()
             bucket = (keys >> TWO_32) * np.uint64(buckets) >> TWO_32
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            keys, docs = keys[order], docs[order]
-            filled = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
+            filled = np.flatnonzero(np.diff(cuts))
+            bounds = pa.py_buffer((np.append(cuts[filled], len(keys)) * 8).astype(np.int32))
             columns = [pa.array(filled, pa.int32())]
             for values in (keys, docs):
-                columns.append(pa.array([values[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()))
+                columns.append(pa.Array.from_buffers(pa.binary(), len(filled), [None, bounds, pa.py_buffer(values[order])]))
             return pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "docs"])
 
         for batch in batches:
@@ -128,8 +130,6 @@ def _sign(buckets: int, similarity: int):
                     total += len(held[-1])
                 if total > 1_000_000:
                     yield runs()
-                    held.clear()
-                    owners.clear()
                     total = 0
             if len(seen) > 1_000_000:
                 seen.clear()
@@ -207,7 +207,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     at = (F.bitmap_bucket_number(place) - 1) * 32768 + F.bitmap_bit_position(place)
     rows = docs.select(F.col("doc_id").alias("doc"), "text").withColumn("at", at)
-    return rows.mapInArrow(compute, "doc long, members binary, " + ", ".join(f"{c} long" for c in SKETCH))
+    return rows.mapInArrow(tidy_batches(compute), "doc long, members binary, " + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -261,7 +261,7 @@ def link_documents(
     """
     limit_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, low long, high long").checkpoint()
+    sets = docs.mapInArrow(tidy_batches(_describe), "doc_id long, n_shingles long, low long, high long").checkpoint()
     named = docs.where(F.col("doc_id").isNotNull())
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first"))
@@ -271,9 +271,9 @@ def link_documents(
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("n")).first()["n"]
     buckets = int(total * 0.4 // BUCKET) + 8
     groups = (
-        named.mapInArrow(_sign(buckets, similarity), "bucket int, keys binary, docs binary")
+        named.mapInArrow(tidy_batches(_sign(buckets, similarity)), "bucket int, keys binary, docs binary")
         .groupBy("bucket")
-        .applyInArrow(_meet, "group long, doc long")
+        .applyInArrow(lambda signed: tidy(_meet, signed), "group long, doc long")
     )
     firsts = sets.select(F.col("doc_id").alias("doc"), "first", "n_shingles")
     members = groups.join(firsts, "doc").select("group", F.col("first").alias("doc"), "n_shingles").distinct()

@@ -30,6 +30,7 @@ END = 0
 IDS_AT_ONCE = 1 << 19
 #: Bytes that a task holds back of the file it writes.
 ROW_GROUP = 16 << 20
+PLACE = ("_length", "_first", "_end", "_sequence", "offset")
 PIECE = "piece int, start long, length long, ids_crc32 long, ids array<int>, _part int, _rank long"
 
 
@@ -137,7 +138,9 @@ def pack_documents(
     counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     total = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    places = spark.createDataFrame(_places(total, size), "_length long, _first long, _end long, _sequence long, offset long")
+    # Rows from a list would start further Python workers on the executors; those from an Arrow table need none.
+    columns = np.array(_places(total, size), np.int64).reshape(-1, len(PLACE)).T
+    places = spark.createDataFrame(pa.table({c: pa.array(v) for c, v in zip(PLACE, columns, strict=True)}))
     ranked = pieces.join(counts, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_rank"))
     inside = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
     return ranked.join(F.broadcast(places), inside).select(

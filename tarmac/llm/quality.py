@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import limit_batches
+from tarmac.llm.batches import limit_batches, tidy
 from tarmac.llm.paths import shared_folder
 from tarmac.llm.text import BLANKS, byte_class, runs, slices, span_hashes, split_words
 
@@ -81,7 +81,7 @@ def _words_in_repeats(part, words) -> np.ndarray:
 def measures(text: Column) -> Column:
     """Struct of ``MEASURES`` over the whole text; null counts as empty."""
     kind = "struct<" + ",".join(f"{m}:long" for m in MEASURES) + ">"
-    return F.arrow_udf(_measure, kind).asNondeterministic()(text)
+    return F.arrow_udf(lambda texts: tidy(_measure, texts), kind).asNondeterministic()(text)
 
 
 def base_failure(m: Column) -> Column:

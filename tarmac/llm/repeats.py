@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from tarmac.llm.batches import give_back_memory, limit_batches
+from tarmac.llm.batches import limit_batches, tidy, tidy_batches
 from tarmac.llm.text import mix, slices, span_hashes
 
 LENGTH = 50
@@ -94,6 +94,7 @@ def _find_anchors(parts: int):
 
         def runs() -> pa.RecordBatch:
             keys, docs, places = (np.concatenate(c) for c in zip(*held, strict=True))
+            held.clear()
             # Anchors have the least hashes of all places, so the hash itself would crowd the first parts.
             to = (mix(keys) % np.uint64(parts)).astype(np.int64)
             rows = [
@@ -113,16 +114,14 @@ def _find_anchors(parts: int):
                 held.append((keys >> np.uint64(24) << np.uint64(24), ids[text.first + doc], (at - text.bounds[doc]).astype(np.uint32)))
                 if sum(len(k) for k, *_ in held) > 1_000_000:
                     yield runs()
-                    held.clear()
         if sum(len(k) for k, *_ in held):
             yield runs()
 
-    return find
+    return tidy_batches(find)
 
 
 def _shared_anchors(parts: int):
     def shared(table: pa.Table) -> pa.Table:
-        give_back_memory()
         columns = (("keys", np.uint64), ("docs", np.int64), ("places", np.uint32))
         keys, docs, places = (np.concatenate([_values(v, kind) for v in table[c]]) for c, kind in columns)
         order = np.argsort(keys)
@@ -134,7 +133,7 @@ def _shared_anchors(parts: int):
         rows = [(p, _planes(d), _planes(x)) for p, (d, x) in _deal(_home(docs, parts), parts, docs, places)]
         return _table(rows, ("part", pa.int32()), ("docs", pa.binary()), ("places", pa.binary()))
 
-    return shared
+    return lambda table: tidy(shared, table)
 
 
 def _table(rows: list[tuple], *fields: tuple[str, pa.DataType]) -> pa.Table:
@@ -157,7 +156,7 @@ def _pack_rows(parts: int):
                 rows.append((part, sink.getvalue().to_pybytes()))
             yield from _table(rows, ("part", pa.int32()), ("rows", pa.binary())).to_batches()
 
-    return pack
+    return tidy_batches(pack)
 
 
 def _unpack_rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -183,7 +182,6 @@ def _suffix_runs(parts: int):
     """Sorted, front-coded suffixes at the shared anchors of the documents of one part."""
 
     def build(rows: pa.Table, shared: pa.Table) -> pa.Table:
-        give_back_memory()
         wanted = _by_document(shared, "places")
         texts: list[np.ndarray] = []
         found: list[tuple[np.ndarray, ...]] = []
@@ -226,7 +224,7 @@ def _suffix_runs(parts: int):
             out.append((part, packer.compress(same.tobytes()), packer.compress(tails), packer.compress(b.tobytes()), _planes(d), _planes(p), _planes(s)))
         return _table(out, *RUN)
 
-    return build
+    return lambda rows, shared: tidy(build, rows, shared)
 
 
 RUN = tuple(
@@ -308,7 +306,6 @@ def _repeated(parts: int):
     """Spans of documents that an earlier document has, from the suffix runs of one part."""
 
     def find(table: pa.Table) -> pa.Table:
-        give_back_memory()
         unpacker = zstandard.ZstdDecompressor()
         runs, columns = [], []
         for k in range(len(table)):
@@ -351,18 +348,17 @@ def _repeated(parts: int):
         ]
         return _table(rows, ("part", pa.int32()), ("docs", pa.binary()), ("begins", pa.binary()), ("ends", pa.binary()))
 
-    return find
+    return lambda table: tidy(find, table)
 
 
 def _cutter(result: StructType):
     """Cut rows into the Arrow types of ``result``; those that rows arrive in may differ in time zone and nulls."""
     schema = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in result])
-    return lambda rows, spans: _cut(rows, spans, schema)
+    return lambda rows, spans: tidy(_cut, rows, spans, schema)
 
 
 def _cut(rows: pa.Table, spans: pa.Table, schema: pa.Schema) -> pa.Table:
     """Rows with repeated spans taken out of their text, and what was taken."""
-    give_back_memory()
     repeated = _by_document(spans, "begins", "ends")
     done = []
     for batch in _unpack_rows(rows):
