@@ -7,6 +7,7 @@ import glob
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,21 @@ def test_risk_model_keeps_flights_where_they_are(spark, monkeypatch, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in capsys.readouterr().out.split("InMemoryTableScan")[0]
+
+
+def test_lines_of_several_batches_are_read_once_for_all_tables(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def see(row):
+        seen.add(1)
+        return row
+
+    # Made-up lines: two facts, a flight to an unknown airport and one with a reason that is too long.
+    ld = load(spark, {}, {"source_file": "b.csv"}, {"destination_airport": "ZZZ"}, {"source_file": "b.csv", "cancellation_reason": "too long"})
+    ld = replace(ld, raw=spark.createDataFrame(ld.raw.rdd.map(see), ld.raw.schema))
+    files = spark.createDataFrame([("a", "a.csv", 1), ("b", "b.csv", 2)], "file_name string, path string, batch_id long")
+    wh = Warehouse(spark, scratch_dir)
+    publish_files(ld, files, wh)
+    found = {t: sorted(r.batch_id for r in wh.read(t).collect()) for t in ("facts", "contract_rejects", "flights_quarantine")}
+    assert found == {"facts": [1, 2], "contract_rejects": [2], "flights_quarantine": [1]}
+    assert seen.value == 4
